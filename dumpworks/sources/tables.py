@@ -41,7 +41,7 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     The codec is chosen from the extension, so ``.gz`` and ``.bz2`` files are
     decompressed whole; ``file_name`` is the full path.
     """
-    df = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(path)
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
