@@ -182,3 +182,18 @@ def dividend_yield(dividends: DataFrame, merged: DataFrame) -> DataFrame:
         *PRICE_KEY, "dividend", "close",
         F.when(F.col("close") != 0, F.col("dividend") / F.col("close")).alias("dividend_yield"),
     )
+
+
+# Reference SQL (DuckDB, over the raw ``price_lines`` table) for the exchange-line
+# jobs; the tests compare the jobs with it.
+
+EXCHANGE_LINES_SQL = r"""
+SELECT file_name, line_no, value FROM price_lines
+WHERE split_part(regexp_replace(value, '\r$', ''), ',', 1) = 'NASDAQ'
+"""
+
+COUNT_EXCHANGE_LINES_SQL = r"""
+SELECT 'NASDAQ' AS exchange, count(*)::BIGINT AS n FROM price_lines
+WHERE split_part(regexp_replace(value, '\r$', ''), ',', 1) = 'NASDAQ'
+HAVING count(*) > 0
+"""

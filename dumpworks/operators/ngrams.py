@@ -124,3 +124,76 @@ def conditional_probability(bigrams: DataFrame, unigrams: DataFrame) -> DataFram
     j = pairs.join(words, ["gram1", "year"])
     p = F.when(F.col("word_total") != 0, F.col("pair_total") / F.col("word_total"))
     return j.select("gram1", "gram2", "year", "pair_total", "word_total", p.alias("probability"))
+
+
+# Reference SQL (DuckDB, over the raw ``unigram_lines`` / ``bigram_lines`` tables)
+# stating the same results from the raw lines; the tests compare the jobs with it.
+
+# Accepted gram lines: fields split on tabs with trailing empty fields dropped,
+# at least 5 fields, the last four plain 32-bit integers.
+_GRAM_FIELDS_SQL = r"""
+  l AS (SELECT file_name, line_no, regexp_replace(value, '\r$', '') AS v FROM {table}),
+  p AS (SELECT file_name, line_no,
+               CASE WHEN regexp_full_match(v, '\t+') THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(v, '\t+$', ''), chr(9)) END AS f FROM l),
+  q AS (SELECT file_name, line_no, f, len(f) AS k FROM p WHERE len(f) >= 5),
+  g AS (SELECT file_name, line_no, f[1] AS field1,
+               f[k-3] AS y, f[k-2] AS m, f[k-1] AS pc, f[k] AS vc FROM q
+        WHERE regexp_full_match(f[k-3], '[+-]?[0-9]+') AND regexp_full_match(f[k-2], '[+-]?[0-9]+')
+          AND regexp_full_match(f[k-1], '[+-]?[0-9]+') AND regexp_full_match(f[k], '[+-]?[0-9]+')
+          AND TRY_CAST(f[k-3] AS INTEGER) IS NOT NULL AND TRY_CAST(f[k-2] AS INTEGER) IS NOT NULL
+          AND TRY_CAST(f[k-1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[k] AS INTEGER) IS NOT NULL),
+  uni AS (SELECT file_name, line_no, field1 AS gram, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS match_count,
+                 CAST(pc AS INTEGER) AS page_count, CAST(vc AS INTEGER) AS volume_count FROM g)
+"""
+
+_BIGRAM_SQL = _GRAM_FIELDS_SQL.format(table="bigram_lines") + r""",
+  w AS (SELECT *, CASE WHEN regexp_full_match(gram, ' +') THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(gram, ' +$', ''), ' ') END AS words FROM uni),
+  bi AS (SELECT file_name, line_no, words[1] || ' ' || coalesce(words[2], '') AS gram, words[1] AS gram1,
+                coalesce(words[2], '') AS gram2, year, match_count, page_count, volume_count
+         FROM w WHERE len(words) > 0)
+"""
+
+INGEST_UNIGRAMS_SQL = "WITH " + _GRAM_FIELDS_SQL.format(table="unigram_lines") + "SELECT * FROM uni"
+
+INGEST_BIGRAMS_SQL = "WITH " + _BIGRAM_SQL + "SELECT * FROM bi"
+
+COUNT_UNIGRAMS_SQL = (
+    "WITH " + _GRAM_FIELDS_SQL.format(table="unigram_lines")
+    + "SELECT 'total' AS key, count(*)::BIGINT AS n FROM uni HAVING count(*) > 0"
+)
+
+COUNT_BIGRAMS_SQL = "WITH " + _BIGRAM_SQL + "SELECT 'total' AS key, count(*)::BIGINT AS n FROM bi HAVING count(*) > 0"
+
+MATCH_COUNT_BY_YEAR_SQL = (
+    "WITH " + _GRAM_FIELDS_SQL.format(table="unigram_lines")
+    + "SELECT year, sum(match_count)::BIGINT AS n, count(*)::BIGINT AS grams FROM uni GROUP BY year"
+)
+
+ALLITERATION_BY_YEAR_SQL = "WITH " + _BIGRAM_SQL + r"""
+SELECT upper(gram1[1]) AS letter, year, sum(match_count)::BIGINT AS n FROM bi
+WHERE regexp_full_match(gram1, '[A-Za-z]{3,}') AND regexp_full_match(gram2, '[A-Za-z]{3,}')
+  AND upper(gram1[1]) = upper(gram2[1])
+GROUP BY ALL
+"""
+
+ANAGRAM_TOTALS_SQL = "WITH " + _BIGRAM_SQL + r""",
+  s AS (SELECT *, array_to_string(list_sort(string_split(lower(gram1), '')), '') AS s1,
+               array_to_string(list_sort(string_split(lower(gram2), '')), '') AS s2 FROM bi)
+SELECT s1 AS signature, sum(match_count)::BIGINT AS n, count(*)::BIGINT AS pairs FROM s
+WHERE length(gram1) = length(gram2) AND s1 = s2
+GROUP BY s1
+"""
+
+TOP_WORDS_BY_YEAR_SQL = "WITH " + _GRAM_FIELDS_SQL.format(table="unigram_lines") + r""",
+  t AS (SELECT year, gram, sum(match_count)::BIGINT AS total FROM uni GROUP BY year, gram),
+  r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, gram COLLATE "binary" ASC) AS rank FROM t)
+SELECT year, rank::INTEGER AS rank, gram, total FROM r WHERE rank <= 10
+"""
+
+NEXT_WORD_TOP3_SQL = "WITH " + _BIGRAM_SQL + r""",
+  t AS (SELECT gram1, gram2, sum(match_count)::BIGINT AS total FROM bi WHERE gram2 <> '' GROUP BY gram1, gram2),
+  r AS (SELECT *, row_number() OVER (PARTITION BY gram1 ORDER BY total DESC, gram2 ASC) AS rank FROM t)
+SELECT gram1, rank::INTEGER AS rank, gram2, total FROM r WHERE rank <= 3
+"""
