@@ -59,9 +59,13 @@ def parse_long(c: Column | str) -> Column:
     return F.when(s.rlike(INT_PATTERN), s.try_cast("long"))
 
 
+# Characters Java's String.trim removes: U+0000 to U+0020.
+JAVA_BLANKS = "".join(chr(i) for i in range(0x21))
+
+
 def java_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020, as Java's String.trim does."""
-    return F.regexp_replace(col(c), r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(col(c), F.lit(JAVA_BLANKS))
 
 
 def parse_double(c: Column | str) -> Column:
@@ -71,33 +75,57 @@ def parse_double(c: Column | str) -> Column:
     ``N/A``, ``$1`` and the empty string, which Spark's cast alone would let through
     or reject differently.
     """
-    t = java_trim(c)
-    body = F.regexp_replace(t, r"[fFdD]\z", "")
-    return F.when(t.rlike(DOUBLE_PATTERN), body.try_cast("double"))
+    return double_from_trimmed(java_trim(c))
+
+
+def double_from_trimmed(t: Column) -> Column:
+    """:func:`parse_double` of text that is already trimmed (pass a column reference)."""
+    return F.when(t.rlike(DOUBLE_PATTERN), F.regexp_replace(t, r"[fFdD]\z", "").try_cast("double"))
+
+
+def date_parts(c: Column | str) -> list[Column]:
+    """Year, month and day digit runs of a lenient ``yyyy-MM-dd`` prefix; ``''`` when absent."""
+    s = col(c)
+    return [F.regexp_extract(s, DATE_PREFIX, i) for i in (1, 2, 3)]
+
+
+def date_from_parts(y: Column, m: Column, d: Column) -> Column:
+    """January 1 of ``y`` plus ``m - 1`` months plus ``d - 1`` days, before the year-range check.
+
+    Years take one to five digits and months and days one or two; anything else
+    gives NULL. Pass column references (the output of :func:`date_parts` in an
+    earlier projection) so each part is extracted once.
+    """
+    yi = F.when(F.length(y).between(1, 5), y.try_cast("int"))
+    mi = F.when(F.length(m).between(1, 2), m.try_cast("int"))
+    di = F.when(F.length(d).between(1, 2), d.try_cast("int"))
+    start = F.make_date(F.when(yi <= 9999, yi), F.lit(1), F.lit(1))
+    return F.date_add(F.add_months(start, mi - 1), di - 1)
+
+
+def in_year_range(d: Column) -> Column:
+    """The date or timestamp when its year lies in 1 to 9999, else NULL."""
+    return F.when(F.year(d).between(1, 9999), d)
 
 
 def lenient_date(c: Column | str) -> Column:
     """Date from a lenient ``yyyy-MM-dd`` prefix, rolling over months and days.
 
     ``2010-02-30`` is 2010-03-02 and ``2006-3-1x`` is 2006-03-01. Month and day take
-    one or two digits; the result must fall in years 1 to 9999.
+    one or two digits; the result must fall in years 1 to 9999. Ingest jobs use
+    :func:`date_parts` and :func:`date_from_parts` in separate projections instead,
+    which evaluates each regex once.
     """
-    s = col(c)
-    y = F.regexp_extract(s, DATE_PREFIX, 1)
-    m = F.regexp_extract(s, DATE_PREFIX, 2)
-    d = F.regexp_extract(s, DATE_PREFIX, 3)
-    ok = s.rlike(DATE_PREFIX) & (F.length(y) <= 5) & (F.length(m) <= 2) & (F.length(d) <= 2)
-    yi = F.when(ok, y.try_cast("int"))
-    date = F.date_add(
-        F.add_months(F.make_date(F.when(yi.between(0, 9999), yi), F.lit(1), F.lit(1)), m.try_cast("int") - 1),
-        d.try_cast("int") - 1,
-    )
-    return F.when(F.year(date).between(1, 9999), date)
+    return in_year_range(date_from_parts(*date_parts(c)))
 
 
 def epoch_millis(c: Column | str) -> Column:
     """Timestamp from epoch milliseconds written as sign and digits, within years 1 to 9999."""
-    ms = parse_long(c)
+    return millis_to_timestamp(parse_long(c))
+
+
+def millis_to_timestamp(ms: Column) -> Column:
+    """Timestamp of a parsed epoch-millisecond count, NULL outside years 1 to 9999."""
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 

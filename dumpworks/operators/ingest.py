@@ -18,13 +18,19 @@ from pyspark.sql import types as T
 
 from dumpworks.functions.parsing import (
     base_name,
+    date_from_parts,
+    date_parts,
+    double_from_trimmed,
     epoch_millis,
+    in_year_range,
     iso_utc_timestamp,
     java_bool,
-    lenient_date,
+    java_trim,
     lenient_timestamp,
+    millis_to_timestamp,
     parse_double,
     parse_int,
+    parse_long,
     split_fields,
     strip_line_end,
 )
@@ -88,7 +94,8 @@ def _settle(df: DataFrame) -> DataFrame:
     twice. A one-element generator is opaque to that rewrite and costs nothing.
     """
     cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*cols))))
+    row = df.select(F.explode(F.array(F.struct(*cols))).alias("_row"))
+    return row.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
 def _line_frame(lines: DataFrame, sep: str) -> DataFrame:
@@ -100,92 +107,128 @@ def _line_frame(lines: DataFrame, sep: str) -> DataFrame:
     )
 
 
-def _part(i: int) -> Column:
-    return F.get(F.col("_parts"), i)
+def _field(index: int) -> Column:
+    """Field ``index`` of ``_parts`` (negative counts from the end); NULL when missing."""
+    if index >= 0:
+        return F.get(F.col("_parts"), index)
+    return F.try_element_at(F.col("_parts"), F.lit(index))
+
+
+def _typed_fields(lines: DataFrame, sep: str, fields: list[tuple[str, int, str]]) -> DataFrame:
+    """Split lines and type the listed fields in staged projections.
+
+    ``fields`` holds ``(name, index, kind)`` with kind ``s`` (text), ``i`` (int),
+    ``d`` (double), ``date`` (lenient date) or ``ms`` (epoch milliseconds). Each
+    expensive intermediate (the split, a trimmed field, the date digit runs, a
+    parsed long) is its own projection column, referenced by the next stage, so
+    Spark evaluates it once per row instead of once per use. The result has the
+    line keys, ``file_mtime``, ``_raw``, ``_n`` (field count) and one column per field.
+    """
+    keep = [*LINE_KEYS, "file_mtime", "_raw"]
+    base = _line_frame(lines, sep)
+    raw = base.select(*keep, F.size("_parts").alias("_n"), *[_field(i).alias(f"_f_{n}") for n, i, _ in fields])
+    prep = []
+    for name, _, kind in fields:
+        f = F.col(f"_f_{name}")
+        if kind == "d":
+            prep.append(java_trim(f).alias(f"_t_{name}"))
+        elif kind == "date":
+            prep += [c.alias(f"_d{k}_{name}") for k, c in enumerate(date_parts(f))]
+        elif kind == "ms":
+            prep.append(parse_long(f).alias(f"_l_{name}"))
+    staged = raw.select("*", *prep)
+    typed = []
+    for name, _, kind in fields:
+        f = F.col(f"_f_{name}")
+        if kind == "s":
+            typed.append(f.alias(name))
+        elif kind == "i":
+            typed.append(parse_int(f).alias(name))
+        elif kind == "d":
+            typed.append(double_from_trimmed(F.col(f"_t_{name}")).alias(name))
+        elif kind == "date":
+            typed.append(date_from_parts(*[F.col(f"_d{k}_{name}") for k in range(3)]).alias(f"_date_{name}"))
+        elif kind == "ms":
+            typed.append(millis_to_timestamp(F.col(f"_l_{name}")).alias(name))
+    out = staged.select(*keep, "_n", *typed)
+    dates = [n for n, _, k in fields if k == "date"]
+    if dates:
+        out = out.select(
+            *[c for c in out.columns if not c.startswith("_date_")],
+            *[in_year_range(F.col(f"_date_{n}")).alias(n) for n in dates],
+        )
+    return out
 
 
 def _width_check(n: int) -> tuple[Column, str]:
-    return F.size("_parts") == n, f"expected {n} fields"
+    return F.col("_n") == n, f"expected {n} fields"
+
+
+def _finish(typed: DataFrame, columns: list[str], checks: list[tuple[Column, str]]) -> DataFrame:
+    out = typed.withColumn("_error", _first_error(checks))
+    return _settle(out.select(*LINE_KEYS, "file_mtime", "_raw", *columns, "_error"))
 
 
 def ingest_prices(lines: DataFrame) -> DataFrame:
     """Daily price lines ``exchange,symbol,date,open,high,low,close,volume,adj_close``."""
-    p = _line_frame(lines, ",")
-    typed = p.select(
-        *LINE_KEYS, "file_mtime", "_raw", "_parts",
-        _part(0).alias("exchange"), _part(1).alias("symbol"),
-        lenient_date(_part(2)).alias("date"),
-        *[parse_double(_part(i)).alias(c) for i, c in ((3, "open"), (4, "high"), (5, "low"), (6, "close"))],
-        parse_int(_part(7)).alias("volume"),
-        parse_double(_part(8)).alias("adj_close"),
-    )
+    kinds = ["s", "s", "date", "d", "d", "d", "d", "i", "d"]
+    typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(PRICE_COLUMNS, kinds))])
     checks = [_width_check(9), (F.col("date").isNotNull(), "bad date")]
     checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("open", "high", "low", "close", "volume", "adj_close")]
-    return _settle(typed.withColumn("_error", _first_error(checks)).drop("_parts"))
+    return _finish(typed, PRICE_COLUMNS, checks)
 
 
 def ingest_dividends(lines: DataFrame) -> DataFrame:
     """Dividend lines ``exchange,symbol,date,dividend``."""
-    p = _line_frame(lines, ",")
-    typed = p.select(
-        *LINE_KEYS, "file_mtime", "_raw", "_parts",
-        _part(0).alias("exchange"), _part(1).alias("symbol"),
-        lenient_date(_part(2)).alias("date"),
-        parse_double(_part(3)).alias("dividend"),
-    )
+    kinds = ["s", "s", "date", "d"]
+    typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(DIVIDEND_COLUMNS, kinds))])
     checks = [_width_check(4), (F.col("date").isNotNull(), "bad date"), (F.col("dividend").isNotNull(), "bad dividend")]
-    return _settle(typed.withColumn("_error", _first_error(checks)).drop("_parts"))
+    return _finish(typed, DIVIDEND_COLUMNS, checks)
 
 
 def ingest_flights(lines: DataFrame) -> DataFrame:
     """Fare quote lines ``origin,destination,departure_ms,return_ms,price,observed_ms``."""
-    p = _line_frame(lines, ",")
-    typed = p.select(
-        *LINE_KEYS, "file_mtime", "_raw", "_parts",
-        _part(0).alias("origin"), _part(1).alias("destination"),
-        epoch_millis(_part(2)).alias("departure_ts"),
-        epoch_millis(_part(3)).alias("return_ts"),
-        parse_double(_part(4)).alias("price"),
-        epoch_millis(_part(5)).alias("observed_ts"),
-    )
+    kinds = ["s", "s", "ms", "ms", "d", "ms"]
+    typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(FLIGHT_COLUMNS, kinds))])
     checks = [_width_check(6)]
     checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("departure_ts", "return_ts", "price", "observed_ts")]
-    return _settle(typed.withColumn("_error", _first_error(checks)).drop("_parts"))
+    return _finish(typed, FLIGHT_COLUMNS, checks)
 
 
-def _gram_frame(lines: DataFrame) -> DataFrame:
-    p = _line_frame(lines, "\t")
-    counts = [
-        parse_int(F.try_element_at(F.col("_parts"), F.lit(-k))).alias(c)
-        for k, c in ((4, "year"), (3, "match_count"), (2, "page_count"), (1, "volume_count"))
-    ]
-    return p.select(*LINE_KEYS, "file_mtime", "_raw", "_parts", _part(0).alias("_field1"), *counts)
+# Gram lines: field 1 as text and the last four fields as ints.
+_GRAM_FIELDS = [("gram", 0, "s"), ("year", -4, "i"), ("match_count", -3, "i"), ("page_count", -2, "i"),
+                ("volume_count", -1, "i")]
 
 
 def _gram_checks() -> list[tuple[Column, str]]:
-    checks = [(F.size("_parts") >= 5, "expected at least 5 fields")]
+    checks = [(F.col("_n") >= 5, "expected at least 5 fields")]
     checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("year", "match_count", "page_count", "volume_count")]
     return checks
 
 
 def ingest_unigrams(lines: DataFrame) -> DataFrame:
     """Tab-separated ``gram, [ignored fields], year, match_count, page_count, volume_count``."""
-    g = _gram_frame(lines).withColumnRenamed("_field1", "gram")
-    out = g.withColumn("_error", _first_error(_gram_checks())).drop("_parts")
-    return _settle(out.select(*LINE_KEYS, "file_mtime", "_raw", *UNIGRAM_COLUMNS, "_error"))
+    return _finish(_typed_fields(lines, "\t", _GRAM_FIELDS), UNIGRAM_COLUMNS, _gram_checks())
 
 
 def ingest_bigrams(lines: DataFrame) -> DataFrame:
     """As unigrams; the first field holds two words separated by a single space."""
-    g = _gram_frame(lines).withColumn("_words", split_fields(F.col("_field1"), " "))
+    g = _typed_fields(lines, "\t", _GRAM_FIELDS).withColumnRenamed("gram", "_field1")
+    g = g.withColumn("_words", split_fields(F.col("_field1"), " "))
     g = g.select(
         "*",
         F.get(F.col("_words"), 0).alias("gram1"),
         F.coalesce(F.get(F.col("_words"), 1), F.lit("")).alias("gram2"),
     ).withColumn("gram", F.concat_ws(" ", "gram1", "gram2"))
     checks = _gram_checks() + [(F.size("_words") > 0, "blank first field")]
-    out = g.withColumn("_error", _first_error(checks))
-    return _settle(out.select(*LINE_KEYS, "file_mtime", "_raw", *BIGRAM_COLUMNS, "_error"))
+    return _finish(g, BIGRAM_COLUMNS, checks)
+
+
+def _double_list(items: Column, sentinels: bool) -> Column:
+    trimmed = F.transform(items, lambda x: java_trim(x))
+    if sentinels:
+        return F.transform(trimmed, lambda t: F.coalesce(double_from_trimmed(t), F.lit(DOUBLE_SENTINEL)))
+    return F.transform(trimmed, lambda t: double_from_trimmed(t))
 
 
 def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
@@ -196,35 +239,23 @@ def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
     instead: ``-2147483648`` for ints, ``4.9E-324`` for doubles, and an empty list
     field gives one sentinel (or ``''``) element.
     """
-    p = _line_frame(lines, "\t")
+    scalar = {"s": "s", "i": "i", "d": "d", "ls": "s", "ld": "s"}
+    typed = _typed_fields(lines, "\t", [(n, i, scalar[k]) for i, (n, k) in enumerate(SONG_FIELDS)])
     cols = []
-    for i, (name, kind) in enumerate(SONG_FIELDS):
-        raw = _part(i)
-        if kind == "s":
-            c = raw
-        elif kind == "i":
-            c = parse_int(raw)
-            if sentinels:
-                c = F.coalesce(c, F.lit(INT_SENTINEL))
-        elif kind == "d":
-            c = parse_double(raw)
-            if sentinels:
-                c = F.coalesce(c, F.lit(DOUBLE_SENTINEL))
-        else:
-            items = split_fields(raw, ",")
+    for name, kind in SONG_FIELDS:
+        c = F.col(name)
+        if kind == "i" and sentinels:
+            c = F.coalesce(c, F.lit(INT_SENTINEL))
+        elif kind == "d" and sentinels:
+            c = F.coalesce(c, F.lit(DOUBLE_SENTINEL))
+        elif kind in ("ls", "ld"):
+            items = split_fields(c, ",")
             if not sentinels:
-                items = F.when(raw == "", F.array().cast("array<string>")).otherwise(items)
-            if kind == "ld":
-                if sentinels:
-                    c = F.transform(items, lambda x: F.coalesce(parse_double(x), F.lit(DOUBLE_SENTINEL)))
-                else:
-                    c = F.transform(items, lambda x: parse_double(x))
-            else:
-                c = items
+                items = F.when(c == "", F.array().cast("array<string>")).otherwise(items)
+            c = _double_list(items, sentinels) if kind == "ld" else items
         cols.append(c.alias(name))
-    typed = p.select(*LINE_KEYS, "file_mtime", "_raw", "_parts", *cols)
-    out = typed.withColumn("_error", _first_error([_width_check(54)])).drop("_parts")
-    return _settle(out)
+    out = typed.select(*LINE_KEYS, "file_mtime", "_raw", "_n", *cols)
+    return _finish(out, SONG_COLUMNS, [_width_check(54)])
 
 
 # XML records -------------------------------------------------------------

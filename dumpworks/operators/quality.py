@@ -40,24 +40,50 @@ def rejected_records(ingested_by_source: dict[str, DataFrame]) -> DataFrame:
     return _union([rejected(df, src) for src, df in ingested_by_source.items()])
 
 
+def _outcomes(ingested_by_source: dict[str, DataFrame]) -> DataFrame:
+    """All records of all sources in one frame: ``source, file_name, file_mtime, ok, key, day``."""
+    frames = []
+    for src, df in ingested_by_source.items():
+        ok = F.col("_error").isNull()
+        d = FILE_DATE.get(src)
+        frames.append(
+            df.select(
+                F.lit(src).alias("source"), "file_name", "file_mtime", ok.alias("ok"),
+                F.when(ok, UNIQUE_KEY[src]()).alias("key"),
+                (F.when(ok, d()) if d is not None else F.lit(None).cast("date")).alias("day"),
+            )
+        )
+    return _union(frames)
+
+
 def source_report(ingested_by_source: dict[str, DataFrame]) -> DataFrame:
     """One row per source: records read, mapped and skipped, and distinct keys of mapped rows.
 
-    Each source is one global aggregate (always one row, even for an empty input);
-    the distinct count uses the two-phase distinct aggregate, not a gathered set.
+    All sources are unioned and aggregated together: distinct keys are first
+    collapsed per (source, key), combining map-side, and then counted per source,
+    so no source's key set is ever held in one place. Sources with no records at
+    all still get a row of zeros.
     """
-    rows = []
-    for src, df in ingested_by_source.items():
-        ok = F.col("_error").isNull()
-        rows.append(
-            df.agg(
-                F.count(F.lit(1)).alias("records_read"),
-                F.count_if(ok).alias("records_mapped"),
-                F.count_if(~ok).alias("records_skipped"),
-                F.count_distinct(F.when(ok, UNIQUE_KEY[src]())).alias("unique_keys"),
-            ).select(F.lit(src).alias("source"), "*")
-        )
-    return _union(rows)
+    rows = _outcomes(ingested_by_source)
+    per_key = rows.groupBy("source", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("mapped")
+    )
+    stats = per_key.groupBy("source").agg(
+        F.sum("n").alias("records_read"),
+        F.sum("mapped").alias("records_mapped"),
+        F.count("key").alias("unique_keys"),
+    )
+    spark = rows.sparkSession
+    names = spark.createDataFrame([(s,) for s in ingested_by_source], "source string")
+    j = names.join(stats, "source", "left")
+    zero = F.lit(0).cast("long")
+    return j.select(
+        "source",
+        F.coalesce(F.col("records_read").cast("long"), zero).alias("records_read"),
+        F.coalesce(F.col("records_mapped").cast("long"), zero).alias("records_mapped"),
+        F.coalesce((F.col("records_read") - F.col("records_mapped")).cast("long"), zero).alias("records_skipped"),
+        F.coalesce(F.col("unique_keys").cast("long"), zero).alias("unique_keys"),
+    )
 
 
 def file_report(ingested_by_source: dict[str, DataFrame], files_by_source: dict[str, DataFrame]) -> DataFrame:
@@ -68,26 +94,23 @@ def file_report(ingested_by_source: dict[str, DataFrame], files_by_source: dict[
     no record still appears with zeros. Line sources need no list: every file has
     at least one line.
     """
-    rows = []
-    for src, df in ingested_by_source.items():
-        ok = F.col("_error").isNull()
-        d = FILE_DATE.get(src)
-        day = F.when(ok, d()) if d is not None else F.lit(None).cast("date")
-        per_file = df.groupBy("file_name").agg(
-            F.max("file_mtime").alias("file_mtime"),
-            F.count(F.lit(1)).alias("records_read"),
-            F.count_if(ok).alias("records_mapped"),
-            F.count_if(~ok).alias("records_skipped"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-        )
-        if src in files_by_source:
-            files = files_by_source[src].groupBy("file_name").agg(F.max("file_mtime").alias("file_mtime"))
-            per_file = files.join(per_file.drop("file_mtime"), "file_name", "left")
-        j = per_file.select(
-            F.lit(src).alias("source"), "file_name", "file_mtime",
-            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records_read", "records_mapped", "records_skipped")],
-            "first_date", "last_date",
-        )
-        rows.append(j)
-    return _union(rows)
+    per_file = _outcomes(ingested_by_source).groupBy("source", "file_name").agg(
+        F.max("file_mtime").alias("file_mtime"),
+        F.count(F.lit(1)).alias("records_read"),
+        F.count_if("ok").alias("records_mapped"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+    )
+    if files_by_source:
+        listed = _union([f.select(F.lit(src).alias("source"), "file_name", "file_mtime") for src, f in files_by_source.items()])
+        listed = listed.groupBy("source", "file_name").agg(F.max("file_mtime").alias("_listed_mtime"))
+        per_file = per_file.join(listed, ["source", "file_name"], "full")
+        per_file = per_file.withColumn("file_mtime", F.coalesce("_listed_mtime", "file_mtime"))
+    zero = F.lit(0).cast("long")
+    return per_file.select(
+        "source", "file_name", "file_mtime",
+        F.coalesce(F.col("records_read").cast("long"), zero).alias("records_read"),
+        F.coalesce(F.col("records_mapped").cast("long"), zero).alias("records_mapped"),
+        F.coalesce((F.col("records_read") - F.col("records_mapped")).cast("long"), zero).alias("records_skipped"),
+        "first_date", "last_date",
+    )

@@ -15,9 +15,19 @@ LINE_TABLES = ("price_lines", "dividend_lines", "fare_lines", "unigram_lines", "
 FILE_TABLES = ("station_files", "wiki_files")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``.
+
+    Parsing raw text is CPU-bound. When the scan yields fewer splits than the
+    cluster has cores (a dump delivered as one large row group), the rows are
+    spread round-robin over the cores first; a many-file dump already has enough
+    splits and is read as is, with no shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
