@@ -45,9 +45,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.select("id", F.col("label").alias("component"))
 
 
+# Rank vectors up to this many nodes (an id and a double each, well under 100 MB)
+# are broadcast to the edge partitions; larger ones are joined by shuffling.
+BROADCAST_NODES = 2_000_000
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 300,
-    check_every: int = 5,
+    check_every: int = 5, broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """``id, rank`` solving PageRank with teleport ``1 - damping`` and dangling mass spread evenly.
 
@@ -55,17 +60,25 @@ def pagerank(
     the dangling mass is a scalar subquery evaluated inside the round's job. Every
     ``check_every`` rounds the ranks are checkpointed and the largest relative
     change of the last round is measured; iteration stops below ``tol``.
+
+    The node count is known before the first round, so the rank vector is
+    broadcast to the edges only when it has at most ``broadcast_nodes`` rows;
+    otherwise each round shuffles the ranks to the edges, which are checkpointed
+    hash-partitioned by source once and never move again.
     """
     nodes = cut_lineage(nodes.select("id").distinct())
     n = nodes.count()
+    small = n <= broadcast_nodes
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = cut_lineage(edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+    weighted = cut_lineage(weighted if small else weighted.repartition("src"))
     sinks = cut_lineage(nodes.join(outdeg.withColumnRenamed("src", "id"), "id", "left_anti"))
     ranks = cut_lineage(nodes.select("id", F.lit(1.0 / n).alias("rank")))
     for i in range(1, max_rounds + 1):
-        contrib = weighted.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+        side = ranks.withColumnRenamed("id", "src")
+        contrib = weighted.join(F.broadcast(side) if small else side, "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("w")).alias("c")
         )
         dangling = sinks.join(ranks, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()

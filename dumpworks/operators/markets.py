@@ -79,7 +79,7 @@ def count_exchange_lines(lines: DataFrame, exchange: str = "NASDAQ") -> DataFram
     )
 
 
-def merge_prices(prices: DataFrame) -> DataFrame:
+def merge_prices(prices: DataFrame, keep_mtime: bool = False) -> DataFrame:
     """One row per (exchange, symbol, date): the line of the latest-landed file.
 
     Ties go to the greatest file name, then line number. A ``max`` over an ordered
@@ -93,6 +93,7 @@ def merge_prices(prices: DataFrame) -> DataFrame:
         *[F.col(f"w.{c}").alias(c) for c in PRICE_COLUMNS if c not in PRICE_KEY],
         F.col("w.file_name").alias("file_name"),
         F.col("w.line_no").alias("line_no"),
+        *([F.col("w.file_mtime").alias("file_mtime")] if keep_mtime else []),
     )
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import markets as mk
 from dumpworks.operators.dumps import ingested, valid
-from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS
+from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS, accepted
 from dumpworks.plans import reports
+from dumpworks.plans.tables import upsert
 from dumpworks.plans.workspace import run_dir
 from dumpworks.sources.tables import read_table
 
@@ -67,28 +68,47 @@ def dividend_stats_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def merge_price_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def merged_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (exchange, symbol, date), latest-landed file winning (computed, not written)."""
     return mk.merge_prices(valid(spark, folder, "price_lines"))
 
 
+def upsert_prices(spark: SparkSession, prices: DataFrame, table: str) -> DataFrame:
+    """Merge accepted price rows into the written price table at ``table`` and return it.
+
+    The table keeps ``file_mtime`` so later merges rank old and new rows alike;
+    re-running with the same rows yields the same table.
+    """
+    rows = mk.merge_prices(prices, keep_mtime=True)
+    return upsert(spark, table, rows, mk.PRICE_KEY, ["file_mtime", "file_name", "line_no"])
+
+
+def merge_price_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all accepted price lines into a fresh price table and quarantine rejected lines."""
+    base = run_dir(spark, "prices")
+    ing = ingested(spark, folder, "price_lines")
+    reports.quarantine(ing, "price_lines", f"{base}/rejected")
+    return upsert_prices(spark, accepted(ing), f"{base}/table").drop("file_mtime")
+
+
 def corrected_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return mk.corrected_price_changes(valid(spark, folder, "price_lines"))
 
 
 def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.daily_returns(merge_price_corrections(spark, folder))
+    return mk.daily_returns(merged_prices(spark, folder))
 
 
 def moving_average_close(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.moving_average_close(merge_price_corrections(spark, folder))
+    return mk.moving_average_close(merged_prices(spark, folder))
 
 
 def traded_value_by_exchange_day(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.traded_value_by_exchange_day(merge_price_corrections(spark, folder))
+    return mk.traded_value_by_exchange_day(merged_prices(spark, folder))
 
 
 def symbol_trading_span(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.symbol_trading_span(merge_price_corrections(spark, folder))
+    return mk.symbol_trading_span(merged_prices(spark, folder))
 
 
 def traded_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,5 +116,5 @@ def traded_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.dividend_yield(valid(spark, folder, "dividend_lines"), merge_price_corrections(spark, folder))
+    return mk.dividend_yield(valid(spark, folder, "dividend_lines"), merged_prices(spark, folder))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import quality as qa
 from dumpworks.operators.dumps import FRAMERS, SOURCES, ingest_raw
+from dumpworks.plans.workspace import run_dir
 from dumpworks.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def _ingested_all(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table of all eight sources to a fresh folder and return it."""
+    return write_quarantine(spark, folder, run_dir(spark, "quarantine"))
+
+
+def all_rejects(spark: SparkSession, folder: str) -> DataFrame:
     ing, _ = _ingested_all(spark, folder)
     return qa.rejected_records(ing)
 
@@ -31,5 +37,5 @@ def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Write the quarantine table of all sources as Parquet and return it as read back."""
-    rejected_records(spark, folder).write.mode("overwrite").parquet(path)
+    all_rejects(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
