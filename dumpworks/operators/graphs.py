@@ -56,10 +56,10 @@ def pagerank(
 ) -> DataFrame:
     """``id, rank`` solving PageRank with teleport ``1 - damping`` and dangling mass spread evenly.
 
-    ``edges`` must be distinct and free of self-loops. Rounds are planned lazily;
-    the dangling mass is a scalar subquery evaluated inside the round's job. Every
-    ``check_every`` rounds the ranks are checkpointed and the largest relative
-    change of the last round is measured; iteration stops below ``tol``.
+    ``edges`` must be distinct and free of self-loops. Each round's ranks are
+    checkpointed to the shared folder; the dangling mass is a scalar subquery over
+    the previous round's stored ranks. Every ``check_every`` rounds the largest
+    relative change of the round is measured; iteration stops below ``tol``.
 
     The node count is known before the first round, so the rank vector is
     broadcast to the edges only when it has at most ``broadcast_nodes`` rows;
@@ -85,14 +85,15 @@ def pagerank(
         new = nodes.join(contrib, "id", "left").select(
             "id", (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("rank")
         )
+        # Materialise every round: the next round's dangling-mass subquery then reads a
+        # stored table instead of recomputing earlier rounds.
+        new = cut_lineage(new)
         if i % check_every == 0:
-            new = cut_lineage(new)
             change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
             ).first()["d"]
-            ranks = new
             if change is None or change < tol:
+                ranks = new
                 break
-        else:
-            ranks = new
+        ranks = new
     return ranks
