@@ -86,16 +86,24 @@ def _first_error(checks: list[tuple[Column, str]]) -> Column:
     return expr.cast("string")
 
 
+# Columns copied from the input unchanged; they stay outside the settling generator
+# so that a query which does not use them does not read them.
+PASS_THROUGH = ("file_name", "line_no", "ordinal", "file_mtime", "_raw")
+
+
 def _settle(df: DataFrame) -> DataFrame:
     """Evaluate the parsed columns once per row.
 
     Without this, Catalyst pushes a later ``_error IS NULL`` filter beneath the
     projection and inlines every parse expression into it, so each regex would run
-    twice. A one-element generator is opaque to that rewrite and costs nothing.
+    again in the filter. A one-element generator over the parsed columns is
+    opaque to that rewrite. Pass-through columns are kept beside the generator,
+    where column pruning can still drop them (and their scan) when unused.
     """
-    cols = df.columns
-    row = df.select(F.explode(F.array(F.struct(*cols))).alias("_row"))
-    return row.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    keep = [c for c in df.columns if c in PASS_THROUGH]
+    parsed = [c for c in df.columns if c not in PASS_THROUGH]
+    row = df.select(*keep, F.explode(F.array(F.struct(*parsed))).alias("_row"))
+    return row.select(*[F.col(c) if c in keep else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
 def _line_frame(lines: DataFrame, sep: str) -> DataFrame:

@@ -82,7 +82,8 @@ def top_words_by_year(unigrams: DataFrame, k: int = 10) -> DataFrame:
 def word_relative_frequency(unigrams: DataFrame) -> DataFrame:
     """Each (gram, year) total as a share of the year's total."""
     totals = unigrams.groupBy("gram", "year").agg(_long_sum("match_count").alias("total"))
-    year_totals = unigrams.groupBy("year").agg(_long_sum("match_count").alias("year_total"))
+    # Year totals come from the per-word totals, so the input is scanned and parsed once.
+    year_totals = totals.groupBy("year").agg(F.sum("total").alias("year_total"))
     j = totals.join(year_totals, "year")
     share = F.when(F.col("year_total") != 0, F.col("total") / F.col("year_total"))
     return j.select("gram", "year", "total", "year_total", share.alias("share"))
