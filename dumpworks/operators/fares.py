@@ -101,3 +101,31 @@ def distinct_destinations(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
     return quotes.groupBy("origin").agg(
         F.approx_count_distinct("destination", rsd).alias("est_destinations"), F.count(F.lit(1)).alias("quotes")
     )
+
+
+# Reference SQL (DuckDB, over the raw ``fare_lines`` table) for the quote ingest;
+# the tests compare the jobs with it.
+
+def _millis_sql(x: str) -> str:
+    from dumpworks.functions.parsing import MAX_EPOCH_MS, MIN_EPOCH_MS
+    from dumpworks.operators.markets import int_sql
+
+    ms = int_sql(x, "BIGINT")
+    return f"(CASE WHEN {ms} BETWEEN {MIN_EPOCH_MS} AND {MAX_EPOCH_MS} THEN make_timestamp({ms} * 1000) END)"
+
+
+def _ingest_flights_sql() -> str:
+    from dumpworks.operators.markets import comma_fields_sql, double_sql
+
+    return "WITH " + comma_fields_sql("fare_lines") + f""",
+  t AS (SELECT file_name, line_no, len(f) AS k, f[1] AS origin, f[2] AS destination,
+               {_millis_sql("f[3]")} AS departure_ts, {_millis_sql("f[4]")} AS return_ts,
+               {double_sql("f[5]")} AS price, {_millis_sql("f[6]")} AS observed_ts FROM p)
+SELECT file_name, line_no, origin, destination, departure_ts, return_ts, price, observed_ts FROM t
+WHERE k = 6 AND departure_ts IS NOT NULL AND return_ts IS NOT NULL AND price IS NOT NULL AND observed_ts IS NOT NULL
+"""
+
+
+INGEST_FLIGHTS_SQL = _ingest_flights_sql()
+
+COUNT_FLIGHTS_SQL = "SELECT 'total' AS key, count(*)::BIGINT AS n FROM (" + INGEST_FLIGHTS_SQL + ") HAVING count(*) > 0"

@@ -198,3 +198,63 @@ SELECT 'NASDAQ' AS exchange, count(*)::BIGINT AS n FROM price_lines
 WHERE split_part(regexp_replace(value, '\r$', ''), ',', 1) = 'NASDAQ'
 HAVING count(*) > 0
 """
+
+# Accepted comma lines: one trailing CR dropped, fields split on commas with
+# trailing empty fields dropped; then Java-style number and lenient date rules.
+_JAVA_BLANKS_SQL = "||".join(f"chr({i})" for i in range(1, 33))
+
+
+def comma_fields_sql(table: str) -> str:
+    """CTE fragment ``p(file_name, line_no, file_mtime, f)``: the split fields of each line of ``table``."""
+    return rf"""
+  l AS (SELECT file_name, line_no, file_mtime, regexp_replace(value, '\r$', '') AS v FROM {table}),
+  p AS (SELECT file_name, line_no, file_mtime,
+               CASE WHEN regexp_full_match(v, ',+') THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS f FROM l)"""
+
+
+def double_sql(x: str) -> str:
+    """DuckDB expression reading ``x`` as Java's Double.parseDouble would, NULL otherwise."""
+    t = f"trim({x}, {_JAVA_BLANKS_SQL})"
+    pattern = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+    return f"(CASE WHEN regexp_full_match({t}, '{pattern}') THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END)"
+
+
+def int_sql(x: str, kind: str = "INTEGER") -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {kind}) END)"
+
+
+def date_sql(x: str) -> str:
+    """DuckDB expression for the lenient ``yyyy-MM-dd`` prefix rule."""
+    pat = r"^[ \t]*([0-9]+)-([0-9]+)-([0-9]+)"
+    y, m, d = (f"regexp_extract({x}, '{pat}', {i})" for i in (1, 2, 3))
+    raw = (
+        f"(CASE WHEN length({y}) BETWEEN 1 AND 5 AND length({m}) BETWEEN 1 AND 2 AND length({d}) BETWEEN 1 AND 2 "
+        f"AND CAST({y} AS INTEGER) <= 9999 THEN CAST(make_date(CAST({y} AS INTEGER), 1, 1) "
+        f"+ to_months(CAST({m} AS INTEGER) - 1) + to_days(CAST({d} AS INTEGER) - 1) AS DATE) END)"
+    )
+    return f"(CASE WHEN year({raw}) BETWEEN 1 AND 9999 THEN {raw} END)"
+
+
+_PRICE_ROWS_SQL = "WITH " + comma_fields_sql("price_lines") + f""",
+  t AS (SELECT file_name, line_no, len(f) AS k, f[1] AS exchange, f[2] AS symbol, {date_sql("f[3]")} AS date,
+               {double_sql("f[4]")} AS open, {double_sql("f[5]")} AS high, {double_sql("f[6]")} AS low,
+               {double_sql("f[7]")} AS close, {int_sql("f[8]")} AS volume, {double_sql("f[9]")} AS adj_close FROM p)
+"""
+
+INGEST_PRICES_SQL = _PRICE_ROWS_SQL + """
+SELECT file_name, line_no, exchange, symbol, date, open, high, low, close, volume, adj_close FROM t
+WHERE k = 9 AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+  AND close IS NOT NULL AND volume IS NOT NULL AND adj_close IS NOT NULL
+"""
+
+COUNT_PRICES_SQL = (
+    "SELECT 'total' AS key, count(*)::BIGINT AS n FROM (" + INGEST_PRICES_SQL + ") HAVING count(*) > 0"
+)
+
+INGEST_DIVIDENDS_SQL = "WITH " + comma_fields_sql("dividend_lines") + f""",
+  t AS (SELECT file_name, line_no, len(f) AS k, f[1] AS exchange, f[2] AS symbol, {date_sql("f[3]")} AS date,
+               {double_sql("f[4]")} AS dividend FROM p)
+SELECT file_name, line_no, exchange, symbol, date, dividend FROM t
+WHERE k = 4 AND date IS NOT NULL AND dividend IS NOT NULL
+"""
