@@ -15,17 +15,37 @@ LINE_TABLES = ("price_lines", "dividend_lines", "fare_lines", "unigram_lines", "
 FILE_TABLES = ("station_files", "wiki_files")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+# Inputs smaller than this are parsed where they are read; spreading them costs
+# more in shuffle overhead than it saves in parse time.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, spread: bool = True, min_bytes: int | None = None
+) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    Parsing raw text is CPU-bound. When the scan yields fewer splits than the
-    cluster has cores (a dump delivered as one large row group), the rows are
-    spread round-robin over the cores first; a many-file dump already has enough
-    splits and is read as is, with no shuffle.
+    Parsing raw text is CPU-bound. When a sizeable table arrives as fewer splits
+    than the cluster has cores (one large row group), its rows are spread
+    round-robin over the cores before parsing. A many-file dump already has
+    enough splits and is read as is, with no shuffle. File tables hold a whole
+    XML file per row, so they are spread whatever their size.
     """
+    if min_bytes is None:
+        min_bytes = 0 if name in FILE_TABLES else SPREAD_MIN_BYTES
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
+    if spread and df.rdd.getNumPartitions() < cores and _input_bytes(spark, df) >= min_bytes:
         df = df.repartition(cores)
     return df
 
