@@ -91,7 +91,7 @@ def _first_error(checks: list[tuple[Column, str]]) -> Column:
 PASS_THROUGH = ("file_name", "line_no", "ordinal", "file_mtime", "_raw")
 
 
-def _settle(df: DataFrame) -> DataFrame:
+def _settle(df: DataFrame, outside: tuple[str, ...] = ()) -> DataFrame:
     """Evaluate the parsed columns once per row.
 
     Without this, Catalyst pushes a later ``_error IS NULL`` filter beneath the
@@ -100,8 +100,8 @@ def _settle(df: DataFrame) -> DataFrame:
     opaque to that rewrite. Pass-through columns are kept beside the generator,
     where column pruning can still drop them (and their scan) when unused.
     """
-    keep = [c for c in df.columns if c in PASS_THROUGH]
-    parsed = [c for c in df.columns if c not in PASS_THROUGH]
+    keep = [c for c in df.columns if c in PASS_THROUGH or c in outside]
+    parsed = [c for c in df.columns if c not in keep]
     row = df.select(*keep, F.explode(F.array(F.struct(*parsed))).alias("_row"))
     return row.select(*[F.col(c) if c in keep else F.col("_row").getField(c).alias(c) for c in df.columns])
 
@@ -239,6 +239,22 @@ def _double_list(items: Column, sentinels: bool) -> Column:
     return F.transform(trimmed, lambda t: double_from_trimmed(t))
 
 
+def _song_field(i: int, kind: str, sentinels: bool) -> Column:
+    raw = F.get(F.col("_parts"), i)
+    if kind == "s":
+        return raw
+    if kind == "i":
+        c = parse_int(raw)
+        return F.coalesce(c, F.lit(INT_SENTINEL)) if sentinels else c
+    if kind == "d":
+        c = parse_double(raw)
+        return F.coalesce(c, F.lit(DOUBLE_SENTINEL)) if sentinels else c
+    items = split_fields(raw, ",")
+    if not sentinels:
+        items = F.when(raw == "", F.array().cast("array<string>")).otherwise(items)
+    return _double_list(items, sentinels) if kind == "ld" else items
+
+
 def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
     """54-field track lines. Only the field count rejects a line.
 
@@ -246,24 +262,17 @@ def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
     ``sentinels=True`` they take the values the original dumps were read with
     instead: ``-2147483648`` for ints, ``4.9E-324`` for doubles, and an empty list
     field gives one sentinel (or ``''``) element.
+
+    Validity depends on the field count alone, so only the count is settled; the
+    54 typed columns are expressions over the split fields above it and are
+    computed only when a query uses them (a per-year report never parses the
+    thousands of numbers in the segment arrays).
     """
-    scalar = {"s": "s", "i": "i", "d": "d", "ls": "s", "ld": "s"}
-    typed = _typed_fields(lines, "\t", [(n, i, scalar[k]) for i, (n, k) in enumerate(SONG_FIELDS)])
-    cols = []
-    for name, kind in SONG_FIELDS:
-        c = F.col(name)
-        if kind == "i" and sentinels:
-            c = F.coalesce(c, F.lit(INT_SENTINEL))
-        elif kind == "d" and sentinels:
-            c = F.coalesce(c, F.lit(DOUBLE_SENTINEL))
-        elif kind in ("ls", "ld"):
-            items = split_fields(c, ",")
-            if not sentinels:
-                items = F.when(c == "", F.array().cast("array<string>")).otherwise(items)
-            c = _double_list(items, sentinels) if kind == "ld" else items
-        cols.append(c.alias(name))
-    out = typed.select(*LINE_KEYS, "file_mtime", "_raw", "_n", *cols)
-    return _finish(out, SONG_COLUMNS, [_width_check(54)])
+    base = _line_frame(lines, "\t")
+    counted = base.select(*LINE_KEYS, "file_mtime", "_raw", "_parts", F.size("_parts").alias("_n"))
+    settled = _settle(counted.withColumn("_error", _first_error([_width_check(54)])), outside=("_parts",))
+    cols = [_song_field(i, kind, sentinels).alias(name) for i, (name, kind) in enumerate(SONG_FIELDS)]
+    return settled.select(*LINE_KEYS, "file_mtime", "_raw", *cols, "_error")
 
 
 # XML records -------------------------------------------------------------
