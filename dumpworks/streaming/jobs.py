@@ -9,8 +9,9 @@ late files included, and no watermark ever drops a late row.
 
 Results are written so that replaying a micro-batch after a failure gives the
 same files: appends go to a folder named after the batch id and are overwritten
-on replay; aggregate results are written as numbered versions of a table, the
-newest complete version being current (see ``dumpworks.plans.tables``).
+on replay; small aggregate results are written whole as numbered versions of a
+table, the newest complete version being current (see ``dumpworks.plans.tables``),
+and large keyed results as per-batch folders of changed keys.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dumpworks.operators import markets
 from dumpworks.operators.dumps import INGESTERS, FRAMERS
 from dumpworks.operators.fares import QUOTE, ROUTE
 from dumpworks.operators.ingest import PRICE_COLUMNS, accepted, rejected
-from dumpworks.plans.tables import read_current, upsert
+from dumpworks.plans.tables import read_current
 
 LINE_SCHEMA = T.StructType(
     [
@@ -139,8 +140,8 @@ def cheapest_fares(spark: SparkSession, landing: str, result: str, quarantine: s
     """Lowest fare per route and departure day, updated as quote files land.
 
     Quotes are deduplicated in streaming state on their full content, then
-    aggregated per route and day; each batch's updated groups replace their old
-    rows in the result table. Nothing is dropped for lateness.
+    aggregated per route and day; each batch writes only the groups it changed
+    (see :func:`read_cheapest_fares`). Nothing is dropped for lateness.
     """
     ing = ingest_stream(spark, landing, "fare_lines")
     q1 = quarantine_stream(ing, "fare_lines", quarantine, f"{checkpoint}/quarantine", once)
@@ -152,14 +153,40 @@ def cheapest_fares(spark: SparkSession, landing: str, result: str, quarantine: s
         *ROUTE, "departure_day", F.col("m.price").alias("min_price"), "quotes", F.col("m.observed_ts").alias("first_seen_ts")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, result, batch.withColumn("_batch", F.lit(batch_id)),
-               [*ROUTE, "departure_day"], ["_batch"])
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        # Only the groups this batch changed, with their full current values from
+        # the streaming state; a replayed batch overwrites its own folder.
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{result}/batch={batch_id:09d}"
+        )
 
-    q2 = _run(rows.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint}/fares", "cheapest_fares", once)
+    q2 = _run(rows.writeStream.outputMode("update").foreachBatch(write_updates), f"{checkpoint}/fares",
+              "cheapest_fares", once)
     return q1, q2
 
 
+FARE_KEY = [*ROUTE, "departure_day"]
+
+
+def read_cheapest_fares(spark: SparkSession, result: str) -> DataFrame:
+    """Current lowest fares: for each route and day, the row of the latest batch that updated it.
+
+    Each batch wrote only the groups it changed, so writing costs what changed and
+    the current table is one aggregate over the batch folders; :func:`compact_updates`
+    folds them into one folder when they become many.
+    """
+    updates = spark.read.parquet(result)
+    payload = [c for c in updates.columns if c not in FARE_KEY and c not in ("_batch", "batch")]
+    g = updates.groupBy(*FARE_KEY).agg(F.max(F.struct("_batch", *payload)).alias("w"))
+    return g.select(*FARE_KEY, *[F.col(f"w.{c}").alias(c) for c in payload])
+
+
+def compact_updates(spark: SparkSession, result: str, target: str) -> DataFrame:
+    """Write the current fares as one table at ``target`` (a new folder) and return it."""
+    read_cheapest_fares(spark, result).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_result(spark: SparkSession, result: str) -> DataFrame | None:
     """Current version of a streamed result table (None before the first batch)."""
     cur = read_current(spark, result)

@@ -63,7 +63,7 @@ def test_best_dividend_stream(spark, sf01, tmp_path):
 def test_cheapest_fares_stream(spark, sf001, tmp_path):
     run_waves(spark, sf001, "fare_lines", tmp_path, lambda landing: jobs.cheapest_fares(
         spark, landing, str(tmp_path / "fares"), str(tmp_path / "rej"), str(tmp_path / "chk")))
-    got = jobs.read_result(spark, str(tmp_path / "fares"))
+    got = jobs.read_cheapest_fares(spark, str(tmp_path / "fares"))
     want = fr.cheapest_by_route_day(fr.dedupe_quotes(valid(spark, sf001, "fare_lines")))
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
