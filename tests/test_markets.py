@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -119,3 +120,26 @@ def test_symbol_trading_span_weekdays(spark):
     r = mk.symbol_trading_span(df).first()
     # Weekdays 2011-01-03 .. 2011-01-15: 10; rows on weekdays: 2 (the 15th is a Saturday).
     assert (r["trading_days"], r["missing_weekdays"]) == (3, 8)
+
+
+def test_restated_closes_audit(spark):
+    first = lines_frame(spark, ["N,AAA,2010-01-04,1,1,1,10,5,1", "N,BBB,2010-01-04,1,1,1,7,5,1"], "a.csv", "2012-01-01 00:00:00")
+    later = lines_frame(spark, ["N,AAA,2010-1-4,1,1,1,11,5,1", "N,BBB,2010-01-04,1,1,1,7,5,1"], "a_corrections.csv", "2012-02-01 00:00:00")
+    prices = ing.accepted(ing.ingest_prices(first.unionByName(later)))
+    got = [tuple(r) for r in mk.corrected_price_changes(prices).collect()]
+    assert got == [("N", "AAA", dt.date(2010, 1, 4), 10.0, 11.0, 2)]
+    merged = {r["symbol"]: (r["close"], r["file_name"]) for r in mk.merge_prices(prices).collect()}
+    assert merged == {"AAA": (11.0, "a_corrections.csv"), "BBB": (7.0, "a_corrections.csv")}
+
+
+def test_dividend_yield_brute_force(spark, sf01):
+    div = jobs.ingest_dividends(spark, sf01).toPandas()
+    merged = jobs.merged_prices(spark, sf01).toPandas()
+    key = ["exchange", "symbol", "date"]
+    want = div[key + ["dividend"]].drop_duplicates().merge(merged[key + ["close"]], on=key)
+    got = jobs.dividend_yield(spark, sf01).toPandas()
+    assert len(got) == len(want)
+    m = got.merge(want, on=key + ["dividend"], suffixes=("", "_w"))
+    assert (m["close"] == m["close_w"]).all()
+    nz = m["close"] != 0
+    assert np.allclose(m.loc[nz, "dividend_yield"], m.loc[nz, "dividend"] / m.loc[nz, "close"])
