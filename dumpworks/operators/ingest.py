@@ -12,6 +12,8 @@ so an ingest is a single narrow stage with no shuffle and no Python on executors
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,49 +124,49 @@ def _field(index: int) -> Column:
     return F.try_element_at(F.col("_parts"), F.lit(index))
 
 
-def _typed_fields(lines: DataFrame, sep: str, fields: list[tuple[str, int, str]]) -> DataFrame:
-    """Split lines and type the listed fields in staged projections.
-
-    ``fields`` holds ``(name, index, kind)`` with kind ``s`` (text), ``i`` (int),
-    ``d`` (double), ``date`` (lenient date) or ``ms`` (epoch milliseconds). Each
-    expensive intermediate (the split, a trimmed field, the date digit runs, a
-    parsed long) is its own projection column, referenced by the next stage, so
-    Spark evaluates it once per row instead of once per use. The result has the
-    line keys, ``file_mtime``, ``_raw``, ``_n`` (field count) and one column per field.
-    """
-    keep = [*LINE_KEYS, "file_mtime", "_raw"]
-    base = _line_frame(lines, sep)
-    raw = base.select(*keep, F.size("_parts").alias("_n"), *[_field(i).alias(f"_f_{n}") for n, i, _ in fields])
+@functools.cache
+def _stage_columns(sep: str, fields: tuple[tuple[str, int, str], ...]) -> tuple[tuple[Column, ...], ...]:
+    """Column expressions of the parsing stages, built once per process (they refer to columns by name)."""
+    line = (strip_line_end(F.col("value")),)
+    split = (split_fields(line[0], sep).alias("_parts"),)
+    raw = (F.size("_parts").alias("_n"), *[_field(i).alias(f"_f_{n}") for n, i, _ in fields])
     prep = []
+    typed = []
     for name, _, kind in fields:
         f = F.col(f"_f_{name}")
         if kind == "d":
             prep.append(java_trim(f).alias(f"_t_{name}"))
+            typed.append(double_from_trimmed(F.col(f"_t_{name}")).alias(name))
         elif kind == "date":
             prep += [c.alias(f"_d{k}_{name}") for k, c in enumerate(date_parts(f))]
+            typed.append(date_from_parts(*[F.col(f"_d{k}_{name}") for k in range(3)]).alias(f"_date_{name}"))
         elif kind == "ms":
             prep.append(parse_long(f).alias(f"_l_{name}"))
-    staged = raw.select("*", *prep)
-    typed = []
-    for name, _, kind in fields:
-        f = F.col(f"_f_{name}")
-        if kind == "s":
-            typed.append(f.alias(name))
+            typed.append(millis_to_timestamp(F.col(f"_l_{name}")).alias(name))
         elif kind == "i":
             typed.append(parse_int(f).alias(name))
-        elif kind == "d":
-            typed.append(double_from_trimmed(F.col(f"_t_{name}")).alias(name))
-        elif kind == "date":
-            typed.append(date_from_parts(*[F.col(f"_d{k}_{name}") for k in range(3)]).alias(f"_date_{name}"))
-        elif kind == "ms":
-            typed.append(millis_to_timestamp(F.col(f"_l_{name}")).alias(name))
-    out = staged.select(*keep, "_n", *typed)
-    dates = [n for n, _, k in fields if k == "date"]
+        else:
+            typed.append(f.alias(name))
+    dates = tuple(in_year_range(F.col(f"_date_{n}")).alias(n) for n, _, k in fields if k == "date")
+    return split, raw, tuple(prep), tuple(typed), dates
+
+
+def _typed_fields(lines: DataFrame, sep: str, fields: list[tuple[str, int, str]]) -> DataFrame:
+    """Split lines and type the listed fields in staged projections.
+
+    ``fields`` holds ``(name, index, kind)`` with kind ``s`` (text), ``i`` (int),
+    ``d`` (double), ``date`` (lenient date) or ``ms`` (epoch milliseconds). Each
+    expensive intermediate (the split, a trimmed field, the date digit runs, a
+    parsed long) is its own projection column, referenced by the next stage, so
+    Spark evaluates it once per row instead of once per use. The result has the
+    line keys, ``file_mtime``, ``_raw``, ``_n`` (field count) and one column per field.
+    """
+    keep = [*LINE_KEYS, "file_mtime", "_raw"]
+    split, raw, prep, typed, dates = _stage_columns(sep, tuple(fields))
+    base = lines.select(*LINE_KEYS, "file_mtime", F.col("value").alias("_raw"), *split)
+    out = base.select(*keep, *raw).select("*", *prep).select(*keep, "_n", *typed)
     if dates:
-        out = out.select(
-            *[c for c in out.columns if not c.startswith("_date_")],
-            *[in_year_range(F.col(f"_date_{n}")).alias(n) for n in dates],
-        )
+        out = out.select(*[c for c in out.columns if not c.startswith("_date_")], *dates)
     return out
 
 
@@ -172,35 +174,50 @@ def _width_check(n: int) -> tuple[Column, str]:
     return F.col("_n") == n, f"expected {n} fields"
 
 
-def _finish(typed: DataFrame, columns: list[str], checks: list[tuple[Column, str]]) -> DataFrame:
-    out = typed.withColumn("_error", _first_error(checks))
+def _finish(typed: DataFrame, columns: list[str], error: Column) -> DataFrame:
+    out = typed.withColumn("_error", error)
     return _settle(out.select(*LINE_KEYS, "file_mtime", "_raw", *columns, "_error"))
 
 
+@functools.cache
+def _error_column(source: str) -> Column:
+    """The validity expression of a line source, built once per process."""
+    if source == "prices":
+        checks = [_width_check(9), (F.col("date").isNotNull(), "bad date")]
+        checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("open", "high", "low", "close", "volume", "adj_close")]
+    elif source == "dividends":
+        checks = [_width_check(4), (F.col("date").isNotNull(), "bad date"), (F.col("dividend").isNotNull(), "bad dividend")]
+    elif source == "flights":
+        checks = [_width_check(6)]
+        checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("departure_ts", "return_ts", "price", "observed_ts")]
+    elif source == "unigrams":
+        checks = _gram_checks()
+    elif source == "bigrams":
+        checks = _gram_checks() + [(F.size("_words") > 0, "blank first field")]
+    else:
+        checks = [_width_check(54)]
+    return _first_error(checks)
+
+
 def ingest_prices(lines: DataFrame) -> DataFrame:
     """Daily price lines ``exchange,symbol,date,open,high,low,close,volume,adj_close``."""
     kinds = ["s", "s", "date", "d", "d", "d", "d", "i", "d"]
     typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(PRICE_COLUMNS, kinds))])
-    checks = [_width_check(9), (F.col("date").isNotNull(), "bad date")]
-    checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("open", "high", "low", "close", "volume", "adj_close")]
-    return _finish(typed, PRICE_COLUMNS, checks)
+    return _finish(typed, PRICE_COLUMNS, _error_column("prices"))
 
 
 def ingest_dividends(lines: DataFrame) -> DataFrame:
     """Dividend lines ``exchange,symbol,date,dividend``."""
     kinds = ["s", "s", "date", "d"]
     typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(DIVIDEND_COLUMNS, kinds))])
-    checks = [_width_check(4), (F.col("date").isNotNull(), "bad date"), (F.col("dividend").isNotNull(), "bad dividend")]
-    return _finish(typed, DIVIDEND_COLUMNS, checks)
+    return _finish(typed, DIVIDEND_COLUMNS, _error_column("dividends"))
 
 
 def ingest_flights(lines: DataFrame) -> DataFrame:
     """Fare quote lines ``origin,destination,departure_ms,return_ms,price,observed_ms``."""
     kinds = ["s", "s", "ms", "ms", "d", "ms"]
     typed = _typed_fields(lines, ",", [(c, i, k) for i, (c, k) in enumerate(zip(FLIGHT_COLUMNS, kinds))])
-    checks = [_width_check(6)]
-    checks += [(F.col(c).isNotNull(), f"bad {c}") for c in ("departure_ts", "return_ts", "price", "observed_ts")]
-    return _finish(typed, FLIGHT_COLUMNS, checks)
+    return _finish(typed, FLIGHT_COLUMNS, _error_column("flights"))
 
 
 # Gram lines: field 1 as text and the last four fields as ints.
@@ -216,7 +233,7 @@ def _gram_checks() -> list[tuple[Column, str]]:
 
 def ingest_unigrams(lines: DataFrame) -> DataFrame:
     """Tab-separated ``gram, [ignored fields], year, match_count, page_count, volume_count``."""
-    return _finish(_typed_fields(lines, "\t", _GRAM_FIELDS), UNIGRAM_COLUMNS, _gram_checks())
+    return _finish(_typed_fields(lines, "\t", _GRAM_FIELDS), UNIGRAM_COLUMNS, _error_column("unigrams"))
 
 
 def ingest_bigrams(lines: DataFrame) -> DataFrame:
@@ -228,8 +245,7 @@ def ingest_bigrams(lines: DataFrame) -> DataFrame:
         F.get(F.col("_words"), 0).alias("gram1"),
         F.coalesce(F.get(F.col("_words"), 1), F.lit("")).alias("gram2"),
     ).withColumn("gram", F.concat_ws(" ", "gram1", "gram2"))
-    checks = _gram_checks() + [(F.size("_words") > 0, "blank first field")]
-    return _finish(g, BIGRAM_COLUMNS, checks)
+    return _finish(g, BIGRAM_COLUMNS, _error_column("bigrams"))
 
 
 def _double_list(items: Column, sentinels: bool) -> Column:
@@ -255,6 +271,13 @@ def _song_field(i: int, kind: str, sentinels: bool) -> Column:
     return _double_list(items, sentinels) if kind == "ld" else items
 
 
+@functools.cache
+def _song_columns(sentinels: bool) -> tuple[Column, ...]:
+    """The 54 typed song columns. They refer to ``_parts`` by name only, so they
+    are built once per process and reused by every ingest."""
+    return tuple(_song_field(i, kind, sentinels).alias(name) for i, (name, kind) in enumerate(SONG_FIELDS))
+
+
 def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
     """54-field track lines. Only the field count rejects a line.
 
@@ -270,9 +293,8 @@ def ingest_songs(lines: DataFrame, sentinels: bool = False) -> DataFrame:
     """
     base = _line_frame(lines, "\t")
     counted = base.select(*LINE_KEYS, "file_mtime", "_raw", "_parts", F.size("_parts").alias("_n"))
-    settled = _settle(counted.withColumn("_error", _first_error([_width_check(54)])), outside=("_parts",))
-    cols = [_song_field(i, kind, sentinels).alias(name) for i, (name, kind) in enumerate(SONG_FIELDS)]
-    return settled.select(*LINE_KEYS, "file_mtime", "_raw", *cols, "_error")
+    settled = _settle(counted.withColumn("_error", _error_column("songs")), outside=("_parts",))
+    return settled.select(*LINE_KEYS, "file_mtime", "_raw", *_song_columns(sentinels), "_error")
 
 
 # XML records -------------------------------------------------------------

@@ -20,14 +20,14 @@ FILE_TABLES = ("station_files", "wiki_files")
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
+def _file_sizes(spark: SparkSession, df: DataFrame) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
+    sizes = []
     for f in df.inputFiles():
         p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+        sizes.append(p.getFileSystem(conf).getFileStatus(p).getLen())
+    return sizes
 
 
 def read_table(
@@ -39,17 +39,31 @@ def read_table(
     than the cluster has cores (one large row group), its rows are spread
     round-robin over the cores before parsing. A many-file dump already has
     enough splits and is read as is, with no shuffle. File tables hold a whole
-    XML file per row, so they are spread whatever their size.
+    XML file per row, so they are spread whatever their size. Splits are
+    estimated from file sizes the way Spark cuts files
+    (``spark.sql.files.maxPartitionBytes``), without planning the scan.
     """
     if min_bytes is None:
         min_bytes = 0 if name in FILE_TABLES else SPREAD_MIN_BYTES
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if not spread:
+        return df
     cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores and _input_bytes(spark, df) >= min_bytes:
+    split = _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    sizes = _file_sizes(spark, df)
+    splits = sum(max(1, -(-size // split)) for size in sizes)
+    if splits < cores and sum(sizes) >= min_bytes:
         df = df.repartition(cores)
     return df
 
 
+def _bytes_setting(text: str) -> int:
+    """A Spark byte-size setting such as ``128MB`` or ``134217728`` in bytes."""
+    t = text.strip().lower().removesuffix("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` as ``file_name, line_no, file_mtime, value``.
 
