@@ -1,6 +1,6 @@
 """Run one job over a folder of dump tables and write its result as Parquet.
 
-    spark-submit --py-files dumpworks.zip -m dumpworks <job> <dump folder> <output folder>
+    spark-submit --py-files dumpworks.zip dumpworks/__main__.py <job> <dump folder> <output folder>
     python -m dumpworks --list
 
 Jobs are the ``(spark, folder)`` functions of ``dumpworks.plans``; the result
