@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import fares as fr
-from dumpworks.operators.dumps import valid
+from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import FLIGHT_COLUMNS
-from dumpworks.operators.markets import count_records
+from dumpworks.plans import reports
+from dumpworks.plans.workspace import run_dir
 
 
 def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,7 +16,8 @@ def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return count_records(valid(spark, folder, "fare_lines"))
+    """Write the count of accepted records as ``total<TAB>n`` text and return it."""
+    return reports.count_report(spark, ingested(spark, folder, "fare_lines"), run_dir(spark, "count_flights"), (folder,))
 
 
 def dedupe_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:

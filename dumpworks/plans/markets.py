@@ -22,7 +22,8 @@ def ingest_dividends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.count_records(valid(spark, folder, "price_lines"))
+    """Write the count of accepted records as ``total<TAB>n`` text and return it."""
+    return reports.count_report(spark, ingested(spark, folder, "price_lines"), run_dir(spark, "count_prices"), (folder,))
 
 
 def exchange_lines(spark: SparkSession, folder: str, exchange: str = "NASDAQ") -> DataFrame:

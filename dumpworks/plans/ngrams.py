@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import ngrams as ng
-from dumpworks.operators.dumps import valid
+from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import BIGRAM_COLUMNS, UNIGRAM_COLUMNS
-from dumpworks.operators.markets import count_records
+from dumpworks.plans import reports
+from dumpworks.plans.workspace import run_dir
 
 
 def ingest_unigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,11 +20,13 @@ def ingest_bigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_unigrams(spark: SparkSession, folder: str) -> DataFrame:
-    return count_records(valid(spark, folder, "unigram_lines"))
+    """Write the count of accepted records as ``total<TAB>n`` text and return it."""
+    return reports.count_report(spark, ingested(spark, folder, "unigram_lines"), run_dir(spark, "count_unigrams"), (folder,))
 
 
 def count_bigrams(spark: SparkSession, folder: str) -> DataFrame:
-    return count_records(valid(spark, folder, "bigram_lines"))
+    """Write the count of accepted records as ``total<TAB>n`` text and return it."""
+    return reports.count_report(spark, ingested(spark, folder, "bigram_lines"), run_dir(spark, "count_bigrams"), (folder,))
 
 
 def match_count_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,10 +37,34 @@ def ingest_metrics(ingested: DataFrame, result: DataFrame) -> JobMetrics:
 
 
 def count_job(ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> JobMetrics:
-    """Count accepted records, write ``total<TAB>n`` (or nothing) and report skipped ones."""
-    counts = markets.count_records(accepted(ingested))
-    write_key_values(counts, output, "key", "n", inputs)
-    return ingest_metrics(ingested, counts)
+    """Count accepted records, write ``total<TAB>n`` (or nothing) and report skipped ones.
+
+    One pass over the input: a single aggregate yields both the mapped and the
+    skipped count; its one row is cached and feeds the written count and the
+    returned metrics.
+    """
+    refuse_inside(output, inputs)
+    totals = ingested.agg(
+        F.count_if(F.col("_error").isNull()).alias("mapped"), F.count_if(F.col("_error").isNotNull()).alias("skipped")
+    ).cache()
+    counts = totals.where(F.col("mapped") > 0).select(F.lit("total").alias("key"), F.col("mapped").alias("n"))
+    write_key_values(counts, output, "key", "n")
+    row = totals.first()
+    totals.unpersist()
+    mapped = int(row["mapped"] or 0)
+    return JobMetrics(mapped, int(row["skipped"] or 0), 1 if mapped else 0)
+
+
+def read_counts(spark: SparkSession, output: str) -> DataFrame:
+    """A written count report back as ``key string, n bigint``."""
+    kv = read_key_values(spark, output)
+    return kv.select("key", F.col("value").cast("long").alias("n"))
+
+
+def count_report(spark: SparkSession, ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> DataFrame:
+    """Run :func:`count_job` into ``output`` and return the written report."""
+    count_job(ingested, output, inputs)
+    return read_counts(spark, output)
 
 
 def stats_text(stats: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Golden cases for the ingest jobs. All lines and XML records below are made up for the tests."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """N-gram reports: golden made-up pairs, and tolerance and brute-force checks on the dump tables."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Text sinks, raw readers and versioned tables. The lines written here are made up for the tests."""
 
 import gzip
-import os
 
 import pytest
 from pyspark.sql import functions as F

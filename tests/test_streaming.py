@@ -4,10 +4,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from dumpworks.operators import fares as fr
-from dumpworks.operators import markets as mk
 from dumpworks.operators.dumps import valid
 from dumpworks.plans import markets, stations
 from dumpworks.sources.tables import read_table
