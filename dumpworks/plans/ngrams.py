@@ -8,6 +8,7 @@ from dumpworks.operators import ngrams as ng
 from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import BIGRAM_COLUMNS, UNIGRAM_COLUMNS
 from dumpworks.plans import reports
+from dumpworks.plans.sinks import write_key_values
 from dumpworks.plans.workspace import run_dir
 
 
@@ -50,7 +51,10 @@ def anagram_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sorted_key_value_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ng.key_value_report(alliteration_by_year(spark, folder))
+    """Write the alliteration totals as ``key<TAB>value`` lines ordered by key bytes and return the report."""
+    report = ng.key_value_report(alliteration_by_year(spark, folder))
+    write_key_values(report, run_dir(spark, "alliteration_report"), "key", "value", (folder,), ordered=True)
+    return report
 
 
 def top_words_by_year(spark: SparkSession, folder: str) -> DataFrame:

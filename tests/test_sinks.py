@@ -72,3 +72,12 @@ def test_wiki_latest_revisions_table(spark, sf01):
     t = wiki.wiki_latest_revisions(spark, sf01)
     assert t.count() == t.select("page_id").distinct().count()
     assert t.where("revisions < 1").count() == 0
+
+
+def test_ordered_report_reads_back_in_key_order(spark, tmp_path):
+    df = spark.createDataFrame([(f"K{i % 7} {1990 + i}", str(i)) for i in range(50)], "key string, value string")
+    out = str(tmp_path / "ordered")
+    write_key_values(df.repartition(5), out, "key", "value", ordered=True)
+    parts = sorted(p for p in __import__("os").listdir(out) if p.startswith("part-"))
+    keys = [line.split("\t", 1)[0] for p in parts for line in open(f"{out}/{p}", encoding="utf-8").read().splitlines()]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and len(keys) == 50
