@@ -42,3 +42,36 @@ def frame_stations(files: DataFrame) -> DataFrame:
 def frame_wiki_pages(files: DataFrame) -> DataFrame:
     """Wiki export files to one ``<page>`` fragment per page."""
     return frame_records(files, "page")
+
+
+def read_xml_records(spark, path: str, tag: str) -> DataFrame:
+    """Frame records straight from a folder of XML files, in parallel across file splits.
+
+    The text source cuts every file at each literal start tag (``lineSep``), so a
+    large file is read by many tasks; the first piece of each file (before any
+    start tag) has no record, and a piece without the end tag is an unclosed
+    record and is dropped. ``ordinal`` numbers a file's records in file order from
+    each record's split offset and position within the split; the numbering
+    window holds one file's record keys, never the records of the whole folder.
+    Compressed files are read whole by one task each.
+    """
+    from pyspark.sql import Window
+
+    start, end = f"<{tag}>", f"</{tag}>"
+    raw = spark.read.option("lineSep", start).option("recursiveFileLookup", "true").text(path)
+    pieces = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_mtime"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
+    numbered = pieces.withColumn("_piece", F.row_number().over(w))
+    recs = numbered.where((F.col("_piece") > 1) & (F.instr("value", end) > 0)).select(
+        "file_name", "file_mtime", "_block", "_pos",
+        F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("xml"),
+    )
+    return recs.select(
+        "file_name", "file_mtime", F.row_number().over(w).cast("int").alias("ordinal"), "xml"
+    )

@@ -81,3 +81,25 @@ def test_ordered_report_reads_back_in_key_order(spark, tmp_path):
     parts = sorted(p for p in __import__("os").listdir(out) if p.startswith("part-"))
     keys = [line.split("\t", 1)[0] for p in parts for line in open(f"{out}/{p}", encoding="utf-8").read().splitlines()]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8")) and len(keys) == 50
+
+
+def test_split_parallel_xml_reader_matches_whole_file_framing(spark, tmp_path):
+    from dumpworks.sources.xml import frame_records, read_xml_records
+
+    # Made-up station files, one large enough to be cut into several splits.
+    big = "<stations>" + "".join(f"<station><id>{i}</id><name>n{i}</name></station>\n" for i in range(20000)) + "</stations>"
+    small = "<stations><station><id>1</id></station><station><id>2</id></stations><station><id>3</id></station>"
+    d = tmp_path / "xml"
+    d.mkdir()
+    (d / "big.xml").write_text(big)
+    (d / "small.xml").write_text(small)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_xml_records(spark, str(d), "station")
+        assert got.inputFiles() and spark.read.option("lineSep", "<station>").text(str(d)).rdd.getNumPartitions() > 1
+        rows = {(r["file_name"].rsplit("/", 1)[-1], r["ordinal"], r["xml"]) for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = spark.createDataFrame([("big.xml", big), ("small.xml", small)], "file_name string, body string")
+    want = {(r["file_name"], r["ordinal"], r["xml"]) for r in frame_records(files.withColumn("file_mtime", F.current_timestamp()), "station").collect()}
+    assert rows == want
