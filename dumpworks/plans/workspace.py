@@ -35,6 +35,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
+    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
+
+    The rows are persisted (memory, spilling to disk) while the checkpoint is
+    written, so the plan runs once instead of once for the eager count and again
+    for the checkpoint files; the persisted copy is released afterwards, as the
+    returned frame reads the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
