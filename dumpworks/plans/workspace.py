@@ -2,8 +2,9 @@
 
 Jobs read ``spark.checkpoint.dir`` from the session; on a cluster that setting
 names a shared, durable folder, so intermediate tables there survive the loss of
-any executor. Only when it is unset (a local session, as in tests) is a fresh
-folder made and set.
+any executor. Only in a local session, where driver and executors are one
+process, is a fresh folder made when the setting is missing; on a cluster that is
+an error, since executors would write to disks that the others can't read.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local folder only when unset."""
+    """The session's shared checkpoint folder; a local session without one gets a new local folder."""
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
         path = tempfile.mkdtemp(prefix="dumpworks-")
         spark.conf.set(CHECKPOINT_KEY, path)
     sc = spark.sparkContext
@@ -34,6 +38,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return the table as read back."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
 
