@@ -100,7 +100,8 @@ def mix_sources(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     targets = stored(source_targets(sizes), "targets")
     limits = targets.join(hash_thresholds(sizes, targets).withColumnRenamed("source", "of"),
                           F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    limits = limits.select(*[F.col(name).alias(p + "of_" + name) for name in limits.columns])
+    # Stored, the limits are known to be small, and the documents don't move to meet them.
+    limits = stored(limits.select(*[F.col(name).alias(p + "of_" + name) for name in limits.columns]), "limits")
     rows = measured.join(limits, F.col("source").eqNullSafe(F.col(p + "of_source")), "left")
     extra = (_bucket(F.col(p + "key"), LEVELS - 1) < F.col(p + "of_threshold")).cast("long")
     times = F.least(F.coalesce(F.col(p + "of_passes") + extra, F.lit(0)), F.lit(MOST_REPEATS))

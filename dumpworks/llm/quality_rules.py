@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dumpworks.llm.rows import free_prefix, with_results
 from dumpworks.llm.words import Texts, Words, in_document, repeated, text_chunks
+from dumpworks.plans.workspace import stored
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -136,7 +137,8 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     prefix = free_prefix(docs)
     carried = list(dict.fromkeys([*keep, "lang", "source"]))
     limits = group_limits(docs)
-    limits = limits.select(*[F.col(name).alias(f"{prefix}of_{name}") for name in limits.columns])
+    # Stored, the limits are known to be small, and the documents don't move to meet them.
+    limits = stored(limits.select(*[F.col(name).alias(f"{prefix}of_{name}") for name in limits.columns]), "limits")
     rows = _counted(docs, carried, prefix).join(
         limits, F.col("lang").eqNullSafe(F.col(f"{prefix}of_lang"))
         & F.col("source").eqNullSafe(F.col(f"{prefix}of_source")), "left")
