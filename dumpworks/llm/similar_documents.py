@@ -4,8 +4,9 @@ The shingles of a document are dealt into slices by hash, and each slice is fold
 word by XOR. Shingles that two documents share cancel out of the comparison, so the number of
 words in which their sketches differ is at most the number of shingles they don't share. For
 documents of one size band that number is bounded, and the slices are as many as leave about one
-difference to a slice: linked documents then agree in some slices, and meet there. Every pair
-that meets is verified on the full sets, except where both are already linked through others.
+difference to a slice: linked documents then agree in some slices, and meet there. Sets that
+meet are compared by bit sketches, in which each unshared shingle flips one bit at most, and
+verified on the full sets, except where both are already linked through others.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ DIFFERENCES = 1.2
 """Unshared shingles per slice, at most, on average. A linked pair then agrees in a given slice with a
 probability of 0.26 or more, and in none of ``SLICES`` with one under 1e-8."""
 
+TASK_SHINGLES = 1_000_000
+"""Shingles in a part of a group; a task compares two parts."""
+
 LEAST_SHINGLES = 3
 """Slices of larger documents that hold fewer shingles say too little and are left out."""
 
@@ -113,27 +117,78 @@ def document_sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, words array<long>")
 
 
-def verified_links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the distinct pairs ``src, dst`` of set ids whose sets are similar enough."""
-    wanted = pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct()
-    chosen = sketches.join(wanted, "set_id").groupBy("set_id").agg(
+class SetGroup:
+    """Shingle sets held in one task, with parity sketches to rule out most pairs."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        self.sizes = np.array([len(own) for own in sets])
+        bits = max(256, 1 << int(self.sizes.max()).bit_length())
+        parity = np.zeros((len(sets), bits), bool)
+        for row, own in zip(parity, sets, strict=True):
+            row[:] = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+        self.sketches = np.packbits(parity, axis=1).view(np.uint64)
+
+    def similar(self, i: int, j: int) -> bool:
+        one, two = self.sets[i], self.sets[j]
+        at = np.minimum(np.searchsorted(one, two), len(one) - 1)
+        shared = int((one[at] == two).sum())
+        return 100 * shared >= PERCENT * (len(one) + len(two) - shared)
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Enough links to connect whatever similar pairs connect: none within a part already connected."""
+        part = np.arange(len(self.sets))
+        for i in range(len(self.sets) - 1):
+            rest = np.flatnonzero(part[i + 1:] != part[i]) + i + 1
+            unshared = (self.sizes[rest] + self.sizes[i]) * (100 - PERCENT) // (100 + PERCENT)
+            rest = rest[np.abs(self.sizes[rest] - self.sizes[i]) <= unshared]
+            # An unshared shingle flips one bit at most, so a greater distance rules a pair out.
+            distance = np.bitwise_count(self.sketches[rest] ^ self.sketches[i]).sum(1, dtype=np.int64)
+            unshared = (self.sizes[rest] + self.sizes[i]) * (100 - PERCENT) // (100 + PERCENT)
+            for j in rest[distance <= unshared]:
+                if part[j] != part[i] and self.similar(i, j):
+                    part[part == part[j]] = part[i]
+                    yield i, int(j)
+
+
+def links_within(docs: DataFrame, sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links ``src, dst`` between the set ids of each group; ``groups`` holds ``set_id, weight, component``.
+
+    A group of more than ``TASK_SHINGLES`` shingles is dealt into parts, and every two parts meet in a task
+    of their own, so no task holds more than two parts.
+    """
+    chosen = sketches.join(groups, "set_id").groupBy("set_id", "component", "weight", "n_shingles").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"))
-    chosen = chosen.select("set_id", F.col("row.doc_id").alias("of_id"), F.col("row.text_hash").alias("of_hash"))
+    totals = chosen.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("parts"))
+    chosen = chosen.join(totals, "component").select(
+        "set_id", "component", "weight", "parts", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"),
+        F.col("row.doc_id").alias("of_id"), F.col("row.text_hash").alias("of_hash"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(*shingle_sets(texts), len(texts))],
-                                             names=["set_id", "shingles"])
+            columns = [batch.column(i) for i in range(5)]
+            yield pa.RecordBatch.from_arrays([*columns, _lists(*shingle_sets(texts), len(texts))],
+                                             names=[*batch.schema.names[:5], "shingles"])
 
     rows = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_hash")))
-    sets = stored(rows.select("set_id", "text").mapInArrow(build, "set_id long, shingles array<long>")
-                  .dropDuplicates(["set_id"]), "shingle-sets")
-
-    both = pairs.join(sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("a")), "src").join(
-        sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("b")), "dst")
-    shared = F.size(F.array_intersect("a", "b"))
-    united = F.size("a") + F.size("b") - shared
-    return both.filter(100 * shared >= PERCENT * united).select("src", "dst")
+    sets = rows.select("set_id", "component", "weight", "parts", "part", "text").mapInArrow(
+        build, "set_id long, component long, weight long, parts long, part long, shingles array<long>")
+    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    others = F.when(F.col("parts") == 1, others).otherwise(F.array_remove(others, F.col("part")))
+    dealt = sets.withColumn("other", F.explode(others)).select(
+        "component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+        "set_id", "weight", "shingles")
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("weight", "descending"), ("set_id", "ascending")])
+        ids = table.column("set_id").to_numpy()
+        lists = table.column("shingles").combine_chunks()
+        bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)  # sorted as unsigned
+        group = SetGroup([values[s:e] for s, e in zip(bounds, bounds[1:], strict=False)])
+        found = np.array(list(group.links()), np.int64).reshape(-1, 2)
+        return pa.table({"src": ids[found[:, 0]], "dst": ids[found[:, 1]]})
+
+    return dealt.groupBy("component", "one", "two").applyInArrow(link, "src long, dst long")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -144,36 +199,19 @@ def link_similar(docs: DataFrame) -> DataFrame:
     smallest id that can be reached by links; repeated rows and documents with equal sets are always linked.
     """
     sketches = stored(document_sketches(docs), "sketches")
-    members = sketches.filter("n_shingles > 0").select("set_id", "n_shingles", F.explode("words").alias("word"))
+    members = sketches.filter("n_shingles > 0").select("set_id", F.explode("words").alias("word"))
     # Copies have one set id, so only words that different sets share bring anything together.
     shared = members.groupBy("word").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low < high")
-    met = stored(members.join(shared.select("word"), "word").distinct(), "shared-slices")
-
-    # The set that shares most words stands in the middle of its group: compare the others with it first.
-    weight = met.groupBy("set_id").agg(F.count(F.lit(1)).alias("weight"))
-    ranked = met.join(weight, "set_id")
-    hubs = ranked.groupBy("word").agg(F.max(F.struct("weight", "set_id", "n_shingles")).alias("hub"))
-    close = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
-    pairs = stored(met.join(hubs, "word").select(
-        F.col("set_id").alias("src"), F.col("hub.set_id").alias("dst"), F.col("n_shingles").alias("n"),
-        F.col("hub.n_shingles").alias("m")).filter(close & (F.col("src") != F.col("dst"))).select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "hub-pairs")
-    links = stored(verified_links(docs, sketches, pairs), "hub-links")
-    nodes = met.select(F.col("set_id").alias("id")).distinct()
-    parts = connected_components(nodes, links)
-
-    # What is left: sets that meet but are neither linked so far nor compared yet.
-    labelled = met.join(parts, met["set_id"] == parts["id"]).select("word", "set_id", "n_shingles", "component")
-    open_words = labelled.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
-        "low < high").select("word")
-    left = stored(labelled.join(open_words, "word"), "open-slices")
-    other = left.select("word", F.col("set_id").alias("dst"), F.col("n_shingles").alias("m"),
-                        F.col("component").alias("other"))
-    rest = left.withColumnsRenamed({"set_id": "src", "n_shingles": "n"}).join(other, "word").filter(
-        (F.col("src") < F.col("dst")) & (F.col("component") != F.col("other")) & close)
-    rest = stored(rest.select("src", "dst").distinct().join(pairs, ["src", "dst"], "left_anti"), "rest-pairs")
-    more = stored(verified_links(docs, sketches, rest), "rest-links")
-    parts = connected_components(nodes, links.union(more))
+    met = stored(members.join(shared.select("word", "low"), "word").distinct(), "shared-words")
+
+    # Sets that meet, directly or through others, make a group; links are sought within groups.
+    nodes = met.groupBy("set_id").agg(F.count(F.lit(1)).alias("weight"))
+    edges = met.select(F.col("set_id").alias("src"), F.col("low").alias("dst")).filter("src != dst").distinct()
+    groups = connected_components(nodes.select(F.col("set_id").alias("id")), edges)
+    groups = stored(groups.withColumnRenamed("id", "set_id").join(nodes, "set_id"), "groups")
+    links = stored(links_within(docs, sketches, groups), "links")
+    linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    parts = connected_components(linked, links)
 
     whole = sketches.join(parts.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
