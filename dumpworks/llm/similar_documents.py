@@ -205,10 +205,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     met = stored(members.join(shared.select("word", "low"), "word").distinct(), "shared-words")
 
     # Sets that meet, directly or through others, make a group; links are sought within groups.
-    nodes = met.groupBy("set_id").agg(F.count(F.lit(1)).alias("weight"))
-    edges = met.select(F.col("set_id").alias("src"), F.col("low").alias("dst")).filter("src != dst").distinct()
-    groups = connected_components(nodes.select(F.col("set_id").alias("id")), edges)
-    groups = stored(groups.withColumnRenamed("id", "set_id").join(nodes, "set_id"), "groups")
+    # Every word stands for the smallest set that has it, every set for the smallest of those, so the
+    # graph to be connected has an edge for two words that meet in any set, not one for every set.
+    nodes = met.groupBy("set_id").agg(F.count(F.lit(1)).alias("weight"), F.min("low").alias("least"))
+    edges = met.join(nodes, "set_id").select(F.col("least").alias("src"), F.col("low").alias("dst"))
+    edges = stored(edges.filter("src != dst").distinct(), "edges")
+    linked = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    groups = nodes.join(connected_components(linked, edges).withColumnRenamed("id", "least"), "least", "left")
+    groups = stored(groups.select("set_id", "weight", F.coalesce("component", "least").alias("component")), "groups")
     links = stored(links_within(docs, sketches, groups), "links")
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     parts = connected_components(linked, links)
