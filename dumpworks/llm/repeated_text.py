@@ -26,9 +26,12 @@ from dumpworks.plans.workspace import stored
 
 LENGTH = 200
 TRIGGER = 32
-GROUP_PHRASES = 50_000
+GROUP_PHRASES = 8_000
 """Phrases compared in one task, about; the strings of a trigger with more phrases are compared as rows."""
 
+PARSE_BYTES = 1 << 20
+"""Text parsed at a time: parsing takes about 150 bytes of memory for each byte."""
+
 _PLACE = np.uint64(28)
 _KEY = "doc_id long, text_hash long"
 
@@ -64,7 +67,7 @@ def parse_phrases(texts: Texts) -> dict[str, np.ndarray]:
 def corpus_phrases(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, start, end, trigger, phrase`` for all texts of 200 bytes or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches):
+        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
             found = parse_phrases(texts)
             rows = pa.array(found["doc"])
             yield pa.RecordBatch.from_arrays(
@@ -130,7 +133,7 @@ def compare_phrases(phrases: DataFrame, groups: int) -> DataFrame:
         return pa.table(_spans(batch, phrase[same], offset[same]))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches):
+        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
             phrase, offset, keys = phrase_strings(texts)
             rows, start = pa.array(phrase), batch.column("start").to_numpy()[phrase] + offset
             yield pa.RecordBatch.from_arrays(

@@ -123,11 +123,11 @@ class SetGroup:
     def __init__(self, sets: list[np.ndarray]):
         self.sets = sets
         self.sizes = np.array([len(own) for own in sets])
-        bits = max(256, 1 << int(self.sizes.max()).bit_length())
-        parity = np.zeros((len(sets), bits), bool)
-        for row, own in zip(parity, sets, strict=True):
-            row[:] = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-        self.sketches = np.packbits(parity, axis=1).view(np.uint64)
+        bits = min(4096, max(256, 1 << int(2 * self.sizes.mean()).bit_length()))
+        self.sketches = np.zeros((len(sets), bits // 64), np.uint64)
+        for row, own in zip(self.sketches, sets, strict=True):
+            odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+            row[:] = np.packbits(odd).view(np.uint64)
 
     def similar(self, i: int, j: int) -> bool:
         one, two = self.sets[i], self.sets[j]

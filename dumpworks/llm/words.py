@@ -31,7 +31,7 @@ def _byte_values(fold_case: bool) -> np.ndarray:
 _EXACT, _FOLDED = _byte_values(False), _byte_values(True)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_ODD), -1, 2**64))
     up, down = np.full(size, _ODD), np.full(size, inverse)
@@ -83,7 +83,7 @@ class Texts:
 
     def prefix_hashes(self, fold_case: bool = False) -> np.ndarray:
         """Running hash sums from which ``span_hashes`` takes the hash of any span."""
-        up, _ = _powers(1 << max(22, int(len(self.data)).bit_length()))
+        up, _ = _powers(1 << max(20, len(self.data).bit_length()))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum((_FOLDED if fold_case else _EXACT)[self.data] * up[:len(self.data)], out=sums[1:])
         return sums
@@ -91,7 +91,7 @@ class Texts:
     @staticmethod
     def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hash of each span of bytes, the same wherever the span stands."""
-        _, down = _powers(1 << max(22, int(len(sums) - 1).bit_length()))
+        _, down = _powers(1 << max(20, (len(sums) - 1).bit_length()))
         return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
