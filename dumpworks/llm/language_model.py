@@ -174,9 +174,9 @@ def score_documents(docs: DataFrame, frequent: np.ndarray, network: WindowNetwor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             words, around = word_classes(texts, frequent)
-            total = np.bincount(words[:, 0], network.log_likelihood(words[:, 1], around), len(texts))
+            total = np.bincount(words[:, 0], network.log_likelihood(words[:, 1], around), len(texts)).astype(float)
             count = np.bincount(words[:, 0], minlength=len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count), pa.array(total)],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count), pa.array(total, pa.float64())],
                                              names=["doc_id", "n_words", "log_likelihood"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
