@@ -132,7 +132,7 @@ def millis_to_timestamp(ms: Column) -> Column:
 def lenient_timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
     """UTC timestamp from integer parts, rolling over out-of-range parts like a lenient calendar."""
     date = F.date_add(F.add_months(F.make_date(F.when(y.between(0, 9999), y), F.lit(1), F.lit(1)), mo - 1), d - 1)
-    secs = F.unix_seconds(date.cast("timestamp")) + h.cast("long") * 3600 + mi.cast("long") * 60 + s.cast("long")
+    secs = F.unix_date(date).cast("long") * 86400 + h.cast("long") * 3600 + mi.cast("long") * 60 + s.cast("long")
     ts = F.timestamp_seconds(secs)
     return F.when(F.year(ts).between(1, 9999), ts)
 

@@ -20,7 +20,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
     Each round every node takes the least label among itself and its neighbours,
     then jumps to its label's label (pointer jumping), which halves long chains.
-    Stops when a round changes nothing.
+    Stops when a round changes nothing, and raises if that takes more than ``max_rounds``.
     """
     und = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -41,59 +41,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():
-            break
-    return labels.select("id", F.col("label").alias("component"))
-
-
-# Rank vectors up to this many nodes (an id and a double each, well under 100 MB)
-# are broadcast to the edge partitions; larger ones are joined by shuffling.
-BROADCAST_NODES = 2_000_000
+            return labels.select("id", F.col("label").alias("component"))
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_rounds: int = 300,
-    check_every: int = 5, broadcast_nodes: int = BROADCAST_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 300,
+    rounds_per_job: int = 5,
 ) -> DataFrame:
     """``id, rank`` solving PageRank with teleport ``1 - damping`` and dangling mass spread evenly.
 
-    ``edges`` must be distinct and free of self-loops. Each round's ranks are
-    checkpointed to the shared folder; the dangling mass is a scalar subquery over
-    the previous round's stored ranks. Every ``check_every`` rounds the largest
-    relative change of the round is measured; iteration stops below ``tol``.
-
-    The node count is known before the first round, so the rank vector is
-    broadcast to the edges only when it has at most ``broadcast_nodes`` rows;
-    otherwise each round shuffles the ranks to the edges, which are checkpointed
-    hash-partitioned by source once and never move again.
+    ``edges`` must be distinct and free of self-loops. Teleport and dangling mass reach every node
+    alike, so they only scale the ranks: each round computes ``1 + damping * incoming`` and the
+    result is divided by its sum at the end. A node without incoming edges stays at 1 and needs no
+    row. Every ``rounds_per_job`` rounds the values are checkpointed and their largest relative
+    change in the last round is measured; iteration stops below ``tol`` and raises if
+    ``max_rounds`` don't get there.
     """
     nodes = cut_lineage(nodes.select("id").distinct())
-    n = nodes.count()
-    small = n <= broadcast_nodes
-    if n == 0:
-        return nodes.select("id", F.lit(None).cast("double").alias("rank"))
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    weighted = cut_lineage(weighted if small else weighted.repartition("src"))
-    sinks = cut_lineage(nodes.join(outdeg.withColumnRenamed("src", "id"), "id", "left_anti"))
-    ranks = cut_lineage(nodes.select("id", F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_rounds + 1):
-        side = ranks.withColumnRenamed("id", "src")
-        contrib = weighted.join(F.broadcast(side) if small else side, "src").groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
-        )
-        dangling = sinks.join(ranks, "id").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        new = nodes.join(contrib, "id", "left").select(
-            "id", (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("rank")
-        )
-        # Materialise every round: the next round's dangling-mass subquery then reads a
-        # stored table instead of recomputing earlier rounds.
-        new = cut_lineage(new)
-        if i % check_every == 0:
-            change = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d")
-            ).first()["d"]
-            if change is None or change < tol:
-                ranks = new
-                break
-        ranks = new
-    return ranks
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+    weighted = cut_lineage(weighted.repartition("src"))
+    values = weighted.select(F.col("dst").alias("id")).distinct().withColumn("value", F.lit(1.0))
+    for _ in range(0, max_rounds, rounds_per_job):
+        for _ in range(rounds_per_job):
+            before = values.select(F.col("id").alias("src"), "value")
+            values = weighted.join(before, "src", "left").groupBy(F.col("dst").alias("id")).agg(
+                (1 + F.sum(F.coalesce("value", F.lit(1.0)) * F.col("w"))).alias("value"))
+        old = before.select(F.col("src").alias("id"), F.col("value").alias("old"))
+        values = cut_lineage(values.join(old, "id"))
+        change = values.agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]
+        values = values.select("id", "value")
+        if change is None or change < tol:
+            ranks = nodes.join(values, "id", "left").select("id", F.coalesce("value", F.lit(1.0)).alias("value"))
+            total = ranks.agg(F.sum("value")).first()[0]
+            return ranks.select("id", (F.col("value") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")

@@ -35,7 +35,9 @@ def alliteration_by_year(pairs: DataFrame) -> DataFrame:
 
 def letter_signature(c: str) -> F.Column:
     """The lower-cased characters of a word sorted by code point."""
-    return F.array_join(F.array_sort(F.split(F.lower(F.col(c)), "(?!\\A)(?=.)", -1)), "")
+    word = F.lower(F.col(c))
+    places = F.when(F.length(word) > 0, F.sequence(F.lit(1), F.length(word))).otherwise(F.array().cast("array<int>"))
+    return F.array_join(F.array_sort(F.transform(places, lambda i: F.substring(word, i, F.lit(1)))), "")
 
 
 def anagram_pairs(bigrams: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Text sinks in the dumps' ``key<TAB>value`` layout, and their readers.
 
 Writers replace any earlier output at the target (``mode("overwrite")``) and
-refuse a target that lies inside one of the job's inputs, since overwriting it
-would delete the input.
+refuse a target that lies inside or above one of the job's inputs, since
+overwriting it would delete the input.
 """
 
 from __future__ import annotations
@@ -11,15 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _norm(p: str) -> str:
-    return p.rstrip("/") + "/"
+def _resolved(path: str) -> str:
+    """The path as the file system knows it, so that all spellings of one folder are equal."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        path = files.makeQualified(found).toString()
+    return path.rstrip("/") + "/"
 
 
 def refuse_inside(output: str, inputs: list[str] | tuple[str, ...]) -> None:
-    """Raise when ``output`` equals or lies inside any input path."""
+    """Raise when ``output`` is an input path or lies inside or above one: overwriting it would delete the input."""
+    target = _resolved(output)
     for src in inputs:
-        if _norm(output).startswith(_norm(src)):
-            raise ValueError(f"output {output!r} lies inside input {src!r}")
+        source = _resolved(src)
+        if target.startswith(source) or source.startswith(target):
+            raise ValueError(f"output {output!r} and input {src!r} lie inside one another")
 
 
 def write_key_values(

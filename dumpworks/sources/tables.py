@@ -8,60 +8,32 @@ files can be read into the same shapes with :func:`read_raw_lines` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_TABLES = ("price_lines", "dividend_lines", "fare_lines", "unigram_lines", "bigram_lines", "song_lines")
 FILE_TABLES = ("station_files", "wiki_files")
 
 
-# Inputs smaller than this are parsed where they are read; spreading them costs
-# more in shuffle overhead than it saves in parse time.
-SPREAD_MIN_BYTES = 1 << 20
+SPREAD_KEY = "spark.dumpworks.inputPartitions"
 
 
-def _file_sizes(spark: SparkSession, df: DataFrame) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sizes = []
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        sizes.append(p.getFileSystem(conf).getFileStatus(p).getLen())
-    return sizes
-
-
-def read_table(
-    spark: SparkSession, folder: str, name: str, spread: bool = True, min_bytes: int | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    Parsing raw text is CPU-bound. When a sizeable table arrives as fewer splits
-    than the cluster has cores (one large row group), its rows are spread
-    round-robin over the cores before parsing. A many-file dump already has
-    enough splits and is read as is, with no shuffle. File tables hold a whole
-    XML file per row, so they are spread whatever their size. Splits are
-    estimated from file sizes the way Spark cuts files
-    (``spark.sql.files.maxPartitionBytes``), without planning the scan.
+    Parsing raw text is CPU-bound, so a dump that was written as one large row group
+    keeps one core busy. Setting ``spark.dumpworks.inputPartitions`` deals its rows over
+    so many partitions before they are parsed; without the setting, tables are parsed
+    where they are read.
     """
-    if min_bytes is None:
-        min_bytes = 0 if name in FILE_TABLES else SPREAD_MIN_BYTES
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
-    sizes = _file_sizes(spark, df)
-    splits = sum(max(1, -(-size // split)) for size in sizes)
-    if splits < cores and sum(sizes) >= min_bytes:
-        df = df.repartition(cores)
-    return df
+    partitions = spark.conf.get(SPREAD_KEY, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
-def _bytes_setting(text: str) -> int:
-    """A Spark byte-size setting such as ``128MB`` or ``134217728`` in bytes."""
-    t = text.strip().lower().removesuffix("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+def _file_path() -> Column:
+    """Path of the file that a row comes from, with its characters as they are on disk."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +44,7 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path)
     return df.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _file_path().alias("file_name"),
         F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
         "value",
@@ -87,7 +59,7 @@ def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
     return df.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _file_path().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
         F.col("value").alias("body"),
     )

@@ -83,3 +83,8 @@ def test_conditional_probability_brute_force(spark, sf01, unigrams):
     assert (m["pair_total"] == m["pair_total_w"]).all() and (m["word_total"] == m["word_total_w"]).all()
     ok = m["word_total"] != 0
     assert np.allclose(m.loc[ok, "probability"], m.loc[ok, "pair_total"] / m.loc[ok, "word_total"])
+
+
+def test_letter_signature_keeps_characters_outside_the_basic_plane(spark):
+    rows = spark.createDataFrame([("b\U0001F601a",), ("\U0001F600",), ("",)], "w string")
+    assert [r[0] for r in rows.select(ng.letter_signature("w")).collect()] == ["ab\U0001F601", "\U0001F600", ""]

@@ -66,3 +66,14 @@ def test_iso_timestamp(spark):
 def test_double_text_is_java_style(spark):
     df = spark.createDataFrame([(1e7,), (0.125,), (45.0,), (1e-4,)], "x double")
     assert [r[0] for r in df.select(P.double_text("x")).collect()] == ["1.0E7", "0.125", "45.0", "1.0E-4"]
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    parts = [F.lit(v) for v in (2011, 8, 3, 14, 5, 6)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Montreal")
+    try:
+        got = spark.range(1).select(F.unix_seconds(P.lenient_timestamp(*parts))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == 1312380306

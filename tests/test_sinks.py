@@ -29,10 +29,11 @@ def test_key_value_reader_splits_at_first_tab(spark, tmp_path):
     assert sorted(tuple(r) for r in read_key_values(spark, str(p)).collect()) == [("a", "b\tc"), ("notab", "")]
 
 
-def test_refuse_inside():
+def test_refuse_inside(spark):
     refuse_inside("/out/x", ["/in"])
-    with pytest.raises(ValueError):
-        refuse_inside("/in/x", ["/in"])
+    for output in ("/data/in/x", "/data/in", "/data", "file:/data/in/x", "file:///data"):
+        with pytest.raises(ValueError):
+            refuse_inside(output, ["/data/in"])
 
 
 def test_count_job_writes_total_and_reports_skips(spark, tmp_path):
