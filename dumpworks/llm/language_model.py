@@ -35,7 +35,7 @@ SHAPES = {"context": (len(OFFSETS), CLASSES + 1, WIDTH), "bias": (WIDTH,), "grou
 def frequent_words(docs: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words of the whole corpus, most frequent first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_chunks(batches, limit=16 << 20):
+        for _, texts in text_chunks(batches, limit=4 << 20):
             keys, counts = np.unique(Words(texts, texts.prefix_hashes(fold_case=True)).hash, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 """Text held in numpy arrays at a time; a longer document makes a chunk of its own."""
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
