@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import ingest as ing
 from dumpworks.sources.tables import read_table
-from dumpworks.sources.xml import frame_stations, frame_wiki_pages
+from dumpworks.sources.xml import frame_records
 
 # Source table -> the ingest job that reads it.
 INGESTERS = {
@@ -19,14 +19,15 @@ INGESTERS = {
     "station_files": ing.ingest_stations,
     "wiki_files": ing.ingest_wiki_pages,
 }
-FRAMERS = {"station_files": frame_stations, "wiki_files": frame_wiki_pages}
+# Source of XML files -> the element that is one record.
+RECORD_TAGS = {"station_files": "station", "wiki_files": "page"}
 SOURCES = tuple(INGESTERS)
 
 
 def records(raw: DataFrame, source: str) -> DataFrame:
     """The units an ingest job sees: lines as they are, XML files framed into records."""
-    framer = FRAMERS.get(source)
-    return framer(raw) if framer else raw
+    tag = RECORD_TAGS.get(source)
+    return frame_records(raw, tag) if tag else raw
 
 
 def ingest_raw(raw: DataFrame, source: str) -> DataFrame:

@@ -26,16 +26,14 @@ def count_records(valid: DataFrame) -> DataFrame:
     return valid.groupBy(F.lit("total").alias("key")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def sum_by_key(df: DataFrame, keys: list[str], value: str, name: str = "n") -> DataFrame:
-    """64-bit sum of ``value`` per key, with the number of rows summed."""
-    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("long")).alias(name), F.count(F.lit(1)).alias("rows"))
+def dividend_statistics() -> list[F.Column]:
+    """The highest dividend of a group floored at zero, and the plain mean."""
+    return [floored_max("dividend").alias("max_dividend"), F.avg("dividend").alias("avg_dividend")]
 
 
 def dividend_stats(dividends: DataFrame) -> DataFrame:
     """Per symbol: the highest dividend floored at zero and the plain mean."""
-    return dividends.groupBy("symbol").agg(
-        floored_max("dividend").alias("max_dividend"), F.avg("dividend").alias("avg_dividend")
-    )
+    return dividends.groupBy("symbol").agg(*dividend_statistics())
 
 
 def best_dividend_stock(stats: DataFrame) -> DataFrame:

@@ -8,16 +8,18 @@ from dumpworks.operators import fares as fr
 from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import FLIGHT_COLUMNS
 from dumpworks.plans import reports
+from dumpworks.plans.records import landed
 from dumpworks.plans.workspace import run_dir
 
 
-def ingest_flights(spark: SparkSession, folder: str) -> DataFrame:
-    return valid(spark, folder, "fare_lines").select("file_name", "line_no", *FLIGHT_COLUMNS)
+def ingest_flights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed rows, the rejected lines and their counts to ``output``; return the typed rows."""
+    return landed(spark, folder, "fare_lines", output).select("file_name", "line_no", *FLIGHT_COLUMNS)
 
 
-def count_flights(spark: SparkSession, folder: str) -> DataFrame:
+def count_flights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the count of accepted records as ``total<TAB>n`` text and return it."""
-    return reports.count_report(spark, ingested(spark, folder, "fare_lines"), run_dir(spark, "count_flights"), (folder,))
+    return reports.count_report(ingested(spark, folder, "fare_lines"), output or run_dir(spark, "count_flights"), (folder,))
 
 
 def dedupe_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:

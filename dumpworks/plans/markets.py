@@ -3,69 +3,87 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dumpworks.operators import markets as mk
 from dumpworks.operators.dumps import ingested, valid
-from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS, accepted
+from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS
 from dumpworks.plans import reports
+from dumpworks.plans.records import landed, text_report
+from dumpworks.plans.sinks import refuse_inside
 from dumpworks.plans.tables import upsert
 from dumpworks.plans.workspace import run_dir
 from dumpworks.sources.tables import read_table
 
 
-def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return valid(spark, folder, "price_lines").select("file_name", "line_no", *PRICE_COLUMNS)
+def ingest_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed rows, the rejected lines and their counts to ``output``; return the typed rows."""
+    return landed(spark, folder, "price_lines", output).select("file_name", "line_no", *PRICE_COLUMNS)
 
 
-def ingest_dividends(spark: SparkSession, folder: str) -> DataFrame:
-    return valid(spark, folder, "dividend_lines").select("file_name", "line_no", *DIVIDEND_COLUMNS)
+def ingest_dividends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the typed rows, the rejected lines and their counts to ``output``; return the typed rows."""
+    return landed(spark, folder, "dividend_lines", output).select("file_name", "line_no", *DIVIDEND_COLUMNS)
 
 
-def count_prices(spark: SparkSession, folder: str) -> DataFrame:
+def count_prices(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the count of accepted records as ``total<TAB>n`` text and return it."""
-    return reports.count_report(spark, ingested(spark, folder, "price_lines"), run_dir(spark, "count_prices"), (folder,))
+    return reports.count_report(ingested(spark, folder, "price_lines"), output or run_dir(spark, "count_prices"), (folder,))
 
 
 def exchange_lines(spark: SparkSession, folder: str, exchange: str = "NASDAQ") -> DataFrame:
     return mk.exchange_lines(read_table(spark, folder, "price_lines"), exchange)
 
 
-def count_exchange_lines(spark: SparkSession, folder: str, exchange: str = "NASDAQ") -> DataFrame:
-    return mk.count_exchange_lines(read_table(spark, folder, "price_lines"), exchange)
+def count_exchange_lines(
+    spark: SparkSession, folder: str, exchange: str = "NASDAQ", output: str | None = None
+) -> DataFrame:
+    """Write the exchange's line count as text and return it."""
+    counts = mk.count_exchange_lines(read_table(spark, folder, "price_lines"), exchange)
+    return text_report(counts, "count_exchange_lines", output, F.col("exchange"), F.col("n"), folder)
 
 
 def prices_with_traded_value(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.with_market_cap(ingest_prices(spark, folder))
+    return mk.with_market_cap(valid(spark, folder, "price_lines").select("file_name", "line_no", *PRICE_COLUMNS))
 
 
-def dividend_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.dividend_stats(valid(spark, folder, "dividend_lines"))
+def dividend_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write ``symbol<TAB>max,avg`` lines and the counts of mapped and skipped lines; return the statistics."""
+    return reports.dividend_stats_report(
+        ingested(spark, folder, "dividend_lines"), output or run_dir(spark, "dividend_stats"), (folder,)
+    )
 
 
 def best_dividend_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.best_dividend_stock(dividend_stats(spark, folder))
+    return mk.best_dividend_stock(mk.dividend_stats(valid(spark, folder, "dividend_lines")))
 
 
-def highest_dividend(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.highest_dividend(valid(spark, folder, "dividend_lines"))
+def highest_dividend(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write ``symbol<TAB>amount`` lines and return the report."""
+    report = mk.highest_dividend(valid(spark, folder, "dividend_lines"))
+    return text_report(report, "highest_dividend", output, F.col("symbol"), F.col("formatted"), folder)
 
 
-def peak_market_cap(spark: SparkSession, folder: str) -> DataFrame:
-    return mk.peak_market_cap(valid(spark, folder, "price_lines"))
+def peak_market_cap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write ``symbol<TAB>amount`` lines and return the report."""
+    report = mk.peak_market_cap(valid(spark, folder, "price_lines"))
+    return text_report(report, "peak_market_cap", output, F.col("symbol"), F.col("formatted"), folder)
 
 
-def dividend_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the flagship report into a fresh folder under the shared folder and return its rows."""
-    base = run_dir(spark, "dividend_report")
+def dividend_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the statistics and the best payer below ``output`` and return the statistics."""
+    base = output or run_dir(spark, "dividend_report")
     return reports.dividend_report(
         ingested(spark, folder, "dividend_lines"), f"{base}/stats", f"{base}/best", inputs=(folder,)
     )
 
 
-def dividend_stats_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = reports.dividend_stats_roundtrip(
-        spark, ingested(spark, folder, "dividend_lines"), run_dir(spark, "dividend_stats_text")
-    )
+def dividend_stats_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the statistics as text, return them as read back, and set unreadable lines aside in ``<output>.rejected``."""
+    output = output or run_dir(spark, "dividend_stats_text")
+    refuse_inside(output, (folder,))
+    rows, unreadable = reports.dividend_stats_roundtrip(spark, ingested(spark, folder, "dividend_lines"), output)
+    unreadable.write.mode("overwrite").parquet(f"{output}.rejected")
     return rows
 
 
@@ -87,9 +105,7 @@ def upsert_prices(spark: SparkSession, prices: DataFrame, table: str) -> DataFra
 def merge_price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert all accepted price lines into a fresh price table and quarantine rejected lines."""
     base = run_dir(spark, "prices")
-    ing = ingested(spark, folder, "price_lines")
-    reports.quarantine(ing, "price_lines", f"{base}/rejected")
-    return upsert_prices(spark, accepted(ing), f"{base}/table").drop("file_mtime")
+    return upsert_prices(spark, landed(spark, folder, "price_lines", f"{base}/lines"), f"{base}/table").drop("file_mtime")
 
 
 def corrected_price_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import quality as qa
-from dumpworks.operators.dumps import FRAMERS, SOURCES, ingest_raw
+from dumpworks.operators.dumps import RECORD_TAGS, SOURCES, ingest_raw
 from dumpworks.plans.workspace import run_dir
 from dumpworks.sources.tables import read_table
 
 
 def _ingested_all(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     raw = {src: read_table(spark, folder, src) for src in SOURCES}
-    return {src: ingest_raw(df, src) for src, df in raw.items()}, {src: raw[src] for src in FRAMERS}
+    return {src: ingest_raw(df, src) for src, df in raw.items()}, {src: raw[src] for src in RECORD_TAGS}
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:

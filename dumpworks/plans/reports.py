@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from dumpworks.functions.parsing import double_text, parse_double, split_fields
 from dumpworks.operators import markets
-from dumpworks.operators.ingest import accepted, rejected
+from dumpworks.operators.ingest import accepted
+from dumpworks.plans.records import write_counts
 from dumpworks.plans.sinks import read_key_values, refuse_inside, write_key_values
-from dumpworks.plans.workspace import cut_lineage
+from dumpworks.plans.workspace import cut_lineage, stored
 
 
 @dataclass
@@ -28,16 +29,8 @@ class JobMetrics:
     unique_keys: int
 
 
-def ingest_metrics(ingested: DataFrame, result: DataFrame) -> JobMetrics:
-    """Mapped and skipped record counts in one pass, plus the number of result keys."""
-    row = ingested.agg(
-        F.count_if(F.col("_error").isNull()).alias("mapped"), F.count_if(F.col("_error").isNotNull()).alias("skipped")
-    ).first()
-    return JobMetrics(int(row["mapped"] or 0), int(row["skipped"] or 0), result.count())
-
-
 def count_job(ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> JobMetrics:
-    """Count accepted records, write ``total<TAB>n`` (or nothing) and report skipped ones.
+    """Count accepted records, write ``total<TAB>n`` (or nothing) and report skipped ones in ``<output>.counts``.
 
     One pass over the input: a single aggregate yields both the mapped and the
     skipped count; its one row is cached and feeds the written count and the
@@ -49,6 +42,7 @@ def count_job(ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) ->
     ).cache()
     counts = totals.where(F.col("mapped") > 0).select(F.lit("total").alias("key"), F.col("mapped").alias("n"))
     write_key_values(counts, output, "key", "n")
+    write_counts(totals, output, inputs)
     row = totals.first()
     totals.unpersist()
     mapped = int(row["mapped"] or 0)
@@ -61,10 +55,10 @@ def read_counts(spark: SparkSession, output: str) -> DataFrame:
     return kv.select("key", F.col("value").cast("long").alias("n"))
 
 
-def count_report(spark: SparkSession, ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> DataFrame:
+def count_report(ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> DataFrame:
     """Run :func:`count_job` into ``output`` and return the written report."""
     count_job(ingested, output, inputs)
-    return read_counts(spark, output)
+    return read_counts(ingested.sparkSession, output)
 
 
 def stats_text(stats: DataFrame) -> DataFrame:
@@ -74,6 +68,24 @@ def stats_text(stats: DataFrame) -> DataFrame:
     )
 
 
+def dividend_stats_report(ingested: DataFrame, output: str, inputs: tuple[str, ...] = ()) -> DataFrame:
+    """Write per-symbol statistics as text, with the counts of mapped and skipped lines, and return them.
+
+    One aggregate serves both: all rejected lines form one group beside the symbols.
+    """
+    refuse_inside(output, inputs)
+    ok = F.col("_error").isNull()
+    lines = ingested.select(ok.alias("mapped"), *[F.when(ok, F.col(c)).alias(c) for c in ("symbol", "dividend")])
+    groups = stored(lines.groupBy("mapped", "symbol").agg(*markets.dividend_statistics(), F.count(F.lit(1)).alias("n")), "dividend_groups")
+    stats = groups.where("mapped").select("symbol", "max_dividend", "avg_dividend")
+    write_key_values(stats_text(stats), output, "symbol", "value")
+    write_counts(
+        groups.agg(F.sum(F.when(F.col("mapped"), F.col("n"))).alias("mapped"), F.sum(F.when(~F.col("mapped"), F.col("n"))).alias("skipped")),
+        output, inputs,
+    )
+    return stats
+
+
 def read_dividend_stats(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read saved statistics back: ``(rows, rejected)``.
 
@@ -133,8 +145,3 @@ def dividend_stats_roundtrip(
     write_key_values(stats_text(stats), path, "symbol", "value")
     rows, bad = read_dividend_stats(spark, path)
     return mark_best(rows), bad
-
-
-def quarantine(ingested: DataFrame, source: str, path: str) -> None:
-    """Write rejected records of one source as Parquet, replacing earlier output."""
-    rejected(ingested, source).write.mode("overwrite").parquet(path)

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dumpworks.sources.tables import qualified
+
 
 def _resolved(path: str) -> str:
     """The path as the file system knows it, so that all spellings of one folder are equal."""
     spark = SparkSession.getActiveSession()
     if spark is not None:
-        found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        path = files.makeQualified(found).toString()
+        path = qualified(spark, path)
     return path.rstrip("/") + "/"
 
 

@@ -11,9 +11,11 @@ framing runs where the file row is, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dumpworks.sources.tables import file_path
+
 
 def frame_records(files: DataFrame, tag: str) -> DataFrame:
     """``file_name, file_mtime, body`` to ``file_name, file_mtime, ordinal, xml``, one row per record."""
@@ -44,34 +46,34 @@ def frame_wiki_pages(files: DataFrame) -> DataFrame:
     return frame_records(files, "page")
 
 
-def read_xml_records(spark, path: str, tag: str) -> DataFrame:
+def read_xml_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
     """Frame records straight from a folder of XML files, in parallel across file splits.
 
     The text source cuts every file at each literal start tag (``lineSep``), so a
     large file is read by many tasks; the first piece of each file (before any
     start tag) has no record, and a piece without the end tag is an unclosed
-    record and is dropped. ``ordinal`` numbers a file's records in file order from
-    each record's split offset and position within the split; the numbering
-    window holds one file's record keys, never the records of the whole folder.
-    Compressed files are read whole by one task each.
+    record and is dropped. Records are numbered within their split; what comes before
+    a split is added from the counts per split, so no task holds more text than one
+    split. Compressed files are read whole by one task each.
     """
-    from pyspark.sql import Window
-
     start, end = f"<{tag}>", f"</{tag}>"
     raw = spark.read.option("lineSep", start).option("recursiveFileLookup", "true").text(path)
     pieces = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        file_path().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    numbered = pieces.withColumn("_piece", F.row_number().over(w))
-    recs = numbered.where((F.col("_piece") > 1) & (F.instr("value", end) > 0)).select(
-        "file_name", "file_mtime", "_block", "_pos",
-        F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("xml"),
+    split = Window.partitionBy("file_name", "_block").orderBy("_pos")
+    before_tags = (F.col("_block") == 0) & (F.row_number().over(split) == 1)
+    closed = pieces.withColumn("_before_tags", before_tags).where(~F.col("_before_tags") & (F.instr("value", end) > 0))
+    records = closed.withColumn("_place", F.row_number().over(split))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = records.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")
     )
-    return recs.select(
-        "file_name", "file_mtime", F.row_number().over(w).cast("int").alias("ordinal"), "xml"
+    return records.join(splits, ["file_name", "_block"]).select(
+        "file_name", "file_mtime", (F.col("_earlier") + F.col("_place")).cast("int").alias("ordinal"),
+        F.concat(F.lit(start), F.substring_index("value", end, 1), F.lit(end)).alias("xml"),
     )

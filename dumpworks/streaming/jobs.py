@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from dumpworks.functions.clock import local_date
 from dumpworks.operators import markets
-from dumpworks.operators.dumps import INGESTERS, FRAMERS
+from dumpworks.operators.dumps import RECORD_TAGS, ingest_raw
 from dumpworks.operators.fares import QUOTE, ROUTE
 from dumpworks.operators.ingest import PRICE_COLUMNS, accepted, rejected
 from dumpworks.plans.tables import read_current
@@ -46,7 +46,7 @@ FILE_SCHEMA = T.StructType(
 
 def landed(spark: SparkSession, landing: str, source: str, files_per_batch: int = 64) -> DataFrame:
     """Streaming frame of the files landing in ``landing``, oldest first."""
-    schema = FILE_SCHEMA if source in FRAMERS else LINE_SCHEMA
+    schema = FILE_SCHEMA if source in RECORD_TAGS else LINE_SCHEMA
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -57,9 +57,7 @@ def landed(spark: SparkSession, landing: str, source: str, files_per_batch: int
 
 
 def ingest_stream(spark: SparkSession, landing: str, source: str, files_per_batch: int = 64) -> DataFrame:
-    raw = landed(spark, landing, source, files_per_batch)
-    framer = FRAMERS.get(source)
-    return INGESTERS[source](framer(raw) if framer else raw)
+    return ingest_raw(landed(spark, landing, source, files_per_batch), source)
 
 
 def _version_writer(path: str, shape=None):
