@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = docs.columns if keep is None else keep
     p = free_prefix(docs)
-    key = F.xxhash64("doc_id", F.substring("text", 1, 64))
+    key = F.xxhash64("doc_id", "text")
     measured = docs.select(*[f"`{name}`" for name in dict.fromkeys([*keep, "source"])],
                            key.alias(p + "key"), word_count(F.col("text")).alias(p + "size"))
     sizes = stored(measured.select("source", F.col(p + "key").alias("key"), F.col(p + "size").alias("size")), "sizes")

@@ -8,6 +8,9 @@ around the same 32 bytes, and the dictionary of distinct phrases settles nearly
 * a phrase that occurs twice consists of repeated strings only;
 * a phrase whose trigger occurs nowhere else holds none;
 * only phrases that share a trigger and differ are compared string by string.
+
+Phrases are counted, not grouped, so a passage that stands in a third of all documents
+costs one partial count per task.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.llm.words import Texts, repeated, text_chunks
@@ -27,7 +30,7 @@ from dumpworks.plans.workspace import stored
 LENGTH = 200
 TRIGGER = 32
 GROUP_PHRASES = 8_000
-"""Phrases compared in one task, about; the strings of a trigger with more phrases are compared as rows."""
+"""Phrases compared in one task, about; the strings of a trigger with more distinct phrases are compared as rows."""
 
 PARSE_BYTES = 1 << 20
 """Text parsed at a time: parsing takes about 150 bytes of memory for each byte."""
@@ -78,6 +81,30 @@ def corpus_phrases(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"{_KEY}, start int, end int, trigger long, phrase long")
 
 
+def classify_phrases(phrases: DataFrame, group_phrases: int) -> tuple[DataFrame, DataFrame]:
+    """The phrases that consist of repeated strings, and one copy of each phrase that has to be compared.
+
+    The second table says for each phrase whether its trigger is ``crowded``: it has too many distinct
+    phrases to compare them in one task.
+    """
+    triggers = phrases.groupBy("trigger").agg(
+        F.count(F.lit(1)).alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
+    triggers = stored(triggers.filter("n > 1").select("trigger", (F.col("low") < F.col("high")).alias("differ")), "triggers")
+    recurring = stored(phrases.join(triggers, "trigger"), "recurring-phrases")
+    differing = recurring.filter("differ").drop("differ")
+    # Any copy can stand for a phrase, so the first that turns up does; no rows are sorted for it.
+    distinct = stored(differing.groupBy("trigger", "phrase").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "text_hash", "start", "end")]),
+        "distinct-phrases")
+    compared = distinct.groupBy("trigger").agg(
+        F.count(F.lit(1)).alias("phrases"), F.count_if(F.col("copies") == 1).alias("singles")).filter("singles > 0")
+    opened = distinct.join(compared, "trigger").select(
+        "doc_id", "text_hash", "start", "end", "trigger", (F.col("phrases") > group_phrases).alias("crowded"))
+    copied = differing.join(distinct.filter("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"])
+    place = ["doc_id", "text_hash", "start", "end"]
+    return recurring.filter("not differ").select(place).unionByName(copied.select(place)), stored(opened, "open-phrases")
+
+
 def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     lists = lists.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"})
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), how)
@@ -156,20 +183,10 @@ def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES) -> DataF
     text counts as empty, and texts under 200 bytes lose nothing. Repeated rows repeat each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    same, around = Window.partitionBy("trigger", "phrase"), Window.partitionBy("trigger")
-    counted = corpus_phrases(docs).withColumns({
-        "copies": F.count(F.lit(1)).over(same), "nth": F.row_number().over(same.orderBy("doc_id", "start"))})
-    counted = counted.withColumns({
-        "singles": F.count(F.when(F.col("copies") == 1, 1)).over(around), "others": F.count(F.lit(1)).over(around)})
-    # One copy of a repeated phrase takes part in the comparison for all of them.
-    opened = (F.col("nth") == 1) & (F.col("singles") > 0) & (F.col("others") > 1)
-    live = stored(counted.filter(opened | (F.col("copies") > 1)).select(
-        "doc_id", "text_hash", "start", "end", "trigger", (F.col("copies") > 1).alias("whole"), opened.alias("open"),
-        (F.col("singles") > group_phrases).alias("crowded")), "phrases")
-    groups = live.filter("open").count() // group_phrases + 1
-    spans = compare_phrases(phrase_texts(docs, live.filter("open")), groups)
-    lists = live.filter("whole").select("doc_id", "text_hash", "start", "end").unionByName(spans).groupBy(
-        "doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    whole, opened = classify_phrases(stored(corpus_phrases(docs), "phrases"), group_phrases)
+    spans = compare_phrases(phrase_texts(docs, opened), opened.count() // group_phrases + 1)
+    lists = whole.unionByName(spans).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "end")).alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
