@@ -87,6 +87,7 @@ def classify_phrases(phrases: DataFrame, group_phrases: int) -> tuple[DataFrame,
     The second table says for each phrase whether its trigger is ``crowded``: it has too many distinct
     phrases to compare them in one task.
     """
+    # The text is parsed twice, which takes less than to keep all phrases between the two steps.
     triggers = phrases.groupBy("trigger").agg(
         F.count(F.lit(1)).alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
     triggers = stored(triggers.filter("n > 1").select("trigger", (F.col("low") < F.col("high")).alias("differ")), "triggers")
@@ -183,7 +184,7 @@ def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES) -> DataF
     text counts as empty, and texts under 200 bytes lose nothing. Repeated rows repeat each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    whole, opened = classify_phrases(stored(corpus_phrases(docs), "phrases"), group_phrases)
+    whole, opened = classify_phrases(corpus_phrases(docs), group_phrases)
     spans = compare_phrases(phrase_texts(docs, opened), opened.count() // group_phrases + 1)
     lists = whole.unionByName(spans).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("found"))
