@@ -3,7 +3,7 @@
 :func:`custom_aggregate` takes the accepted rows of any ingest job and a user
 function that maps the row's columns to an array of ``(key, value)`` structs
 (zero or more pairs per record, a table-generating function). The pairs are
-exploded and folded per key with a built-in aggregate, which combines map-side.
+exploded and folded per key with any aggregate; built-in ones combine map-side.
 Because the user function builds Spark column expressions, the user logic runs
 inside generated JVM code; errors in it fail the job.
 
@@ -13,34 +13,29 @@ by partition, and sums the ``LongValueSum:<key><TAB><n>`` lines it prints.
 
 from __future__ import annotations
 
+import os
 import shlex
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-AGGREGATES: dict[str, Callable[[Column], Column]] = {
-    "sum": lambda c: F.sum(c),
-    "count": lambda c: F.count(c),
-    "min": lambda c: F.min(c),
-    "max": lambda c: F.max(c),
-    "avg": lambda c: F.avg(c),
-}
-
-
 def pair(key: Column, value: Column) -> Column:
     """One emitted ``(key, value)`` pair."""
     return F.struct(key.cast("string").alias("key"), value.alias("value"))
 
 
-def custom_aggregate(records: DataFrame, emit: Callable[[DataFrame], Column], agg: str = "sum") -> DataFrame:
-    """Fold the pairs ``emit`` produces per record into ``key, value`` with ``agg``.
+def custom_aggregate(records: DataFrame, emit: Callable[[DataFrame], Column],
+                     fold: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """Fold the pairs ``emit`` produces per record into ``key, value``.
+
+    ``fold`` turns the column of a key's values into any aggregate expression.
 
     ``emit(records)`` returns an array-of-pairs column (see :func:`pair`); an
     empty array emits nothing for that record.
     """
     pairs = records.select(F.inline(emit(records)))
-    return pairs.groupBy("key").agg(AGGREGATES[agg](F.col("value")).alias("value"))
+    return pairs.groupBy("key").agg(fold(F.col("value")).alias("value"))
 
 
 def alliteration_emitter(bigrams: DataFrame) -> Column:
@@ -57,18 +52,22 @@ def alliteration_emitter(bigrams: DataFrame) -> Column:
 COUNT_LINE = r"\ALongValueSum:(.*)\t([+-]?[0-9]+)\z"
 
 
-def script_aggregate(lines: DataFrame, command: Sequence[str] | str) -> DataFrame:
-    """Feed every raw line to ``command`` once and sum the counts it prints per key.
+def script_aggregate(lines: DataFrame, program: str, interpreter: str) -> DataFrame:
+    """Feed every raw line to a program once and sum the counts it prints per key.
 
-    Each partition's lines are written to one run of the program; its output
-    lines matching ``LongValueSum:<key><TAB><n>`` are summed per key. A program that
-    exits with an error status fails the task and so the job.
+    The file ``program`` is sent to the executors with the job and run there by ``interpreter``, once for
+    each partition. It prints lines ``LongValueSum:<key><TAB><n>``; any other line fails the job, and so does
+    an exit with an error status.
     """
-    cmd = command if isinstance(command, str) else " ".join(shlex.quote(c) for c in command)
-    out = lines.select("value").rdd.map(lambda r: r[0]).pipe(cmd, checkCode=True)
-    printed = lines.sparkSession.createDataFrame(out.map(lambda s: (s,)), "line string")
-    kv = printed.where(F.col("line").rlike(COUNT_LINE)).select(
-        F.regexp_extract("line", COUNT_LINE, 1).alias("key"),
-        F.regexp_extract("line", COUNT_LINE, 2).cast("long").alias("n"),
-    )
-    return kv.groupBy("key").agg(F.sum("n").alias("n"))
+    spark = lines.sparkSession
+    spark.sparkContext.addFile(program)
+    command = f"{interpreter} {shlex.quote(os.path.basename(program))}".replace("\\", "\\\\").replace("'", "\\'")
+    # The program's output is split at U+0001, which count lines don't hold, so each line arrives whole.
+    printed = spark.sql(f"""
+        SELECT TRANSFORM (value) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' USING '{command}'
+        AS (line STRING) ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\u0001' FROM {{lines}}""", lines=lines.select("value"))
+    line = F.col("line")
+    counted = printed.select(F.when(line.rlike(COUNT_LINE), line).otherwise(
+        F.raise_error(F.concat(F.lit("not a count line: "), line))).alias("line"))
+    return counted.groupBy(F.regexp_extract("line", COUNT_LINE, 1).alias("key")).agg(
+        F.sum(F.regexp_extract("line", COUNT_LINE, 2).cast("long")).alias("n"))

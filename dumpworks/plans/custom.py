@@ -3,23 +3,44 @@
 from __future__ import annotations
 
 import os
-import sys
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dumpworks import examples
+from dumpworks.functions.clock import utc_year
 from dumpworks.operators import custom
 from dumpworks.operators.dumps import valid
 from dumpworks.sources.tables import read_table
 
 EXCHANGE_COUNTER = os.path.join(os.path.dirname(examples.__file__), "exchange_line_counter.py")
 
-
-def custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """The alliteration report rebuilt from example user logic: ``'<letter> <year>' -> sum``."""
-    return custom.custom_aggregate(valid(spark, folder, "bigram_lines"), custom.alliteration_emitter, "sum")
-
-
-def script_exchange_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Pipe raw price lines through the example exchange counter and sum what it prints."""
-    return custom.script_aggregate(read_table(spark, folder, "price_lines"), [sys.executable, EXCHANGE_COUNTER])
+Emitter = Callable[[DataFrame], Column]
+
+EXAMPLES: dict[str, Emitter] = {
+    "price_lines": lambda rows: F.array(custom.pair(F.col("exchange"), F.col("volume").cast("long"))),
+    "dividend_lines": lambda rows: F.array(custom.pair(F.col("exchange"), F.lit(1).cast("long"))),
+    "fare_lines": lambda rows: F.array(*[custom.pair(F.col(c), F.lit(1).cast("long")) for c in ("origin", "destination")]),
+    "unigram_lines": lambda rows: F.array(custom.pair(F.col("year"), F.col("match_count").cast("long"))),
+    "bigram_lines": custom.alliteration_emitter,
+    "song_lines": lambda rows: F.transform("similar_artists", lambda artist: custom.pair(artist, F.lit(1).cast("long"))),
+    "station_files": lambda rows: F.array(custom.pair(F.col("name"), F.col("bikes").cast("long"))),
+    "wiki_files": lambda rows: F.array(custom.pair(utc_year("revision_ts"), F.lit(1).cast("long"))),
+}
+"""Example user logic: what each accepted record of a source adds to which keys."""
+
+
+def custom_aggregate(spark: SparkSession, folder: str, emitters: Mapping[str, Emitter] = EXAMPLES,
+                     fold: Callable[[Column], Column] = F.sum) -> DataFrame:
+    """``source, key, value``: the pairs that user logic emits for each source's accepted records, folded per key."""
+    parts = [custom.custom_aggregate(valid(spark, folder, source), emit, fold).select(
+        F.lit(source).alias("source"), "key", "value") for source, emit in emitters.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def script_exchange_count(spark: SparkSession, folder: str, program: str = EXCHANGE_COUNTER,
+                          interpreter: str = "python3") -> DataFrame:
+    """Pipe raw price lines through a program sent along with the job and sum what it prints."""
+    return custom.script_aggregate(read_table(spark, folder, "price_lines"), program, interpreter)

@@ -16,6 +16,9 @@ and large keyed results as per-batch folders of changed keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +80,24 @@ def _run(writer, checkpoint: str, name: str, once: bool = True):
     return q
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, with changes saved to the checkpoint folder."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def quarantine_stream(ingested: DataFrame, source: str, path: str, checkpoint: str, once: bool = True):
     """Append rejected records to a Parquet folder (the file sink commits each batch once)."""
     rej = rejected(ingested, source)
@@ -139,7 +160,8 @@ def cheapest_fares(spark: SparkSession, landing: str, result: str, quarantine: s
 
     Quotes are deduplicated in streaming state on their full content, then
     aggregated per route and day; each batch writes only the groups it changed
-    (see :func:`read_cheapest_fares`). Nothing is dropped for lateness.
+    (see :func:`read_cheapest_fares`). Nothing is dropped for lateness, so the state
+    grows with the quotes; it is kept in RocksDB, on disk rather than in memory.
     """
     ing = ingest_stream(spark, landing, "fare_lines")
     q1 = quarantine_stream(ing, "fare_lines", quarantine, f"{checkpoint}/quarantine", once)
@@ -158,8 +180,9 @@ def cheapest_fares(spark: SparkSession, landing: str, result: str, quarantine: s
             f"{result}/batch={batch_id:09d}"
         )
 
-    q2 = _run(rows.writeStream.outputMode("update").foreachBatch(write_updates), f"{checkpoint}/fares",
-              "cheapest_fares", once)
+    with state_on_disk(spark):
+        q2 = _run(rows.writeStream.outputMode("update").foreachBatch(write_updates), f"{checkpoint}/fares",
+                  "cheapest_fares", once)
     return q1, q2
 
 
