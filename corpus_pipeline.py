@@ -20,7 +20,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of several lines that stand elsewhere too."""
-    return line_dedup.without_repeated_chunks(docs)
+    return line_dedup.without_repeated_passages(docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Remove passages of several lines that repeat across a corpus.
 
-A text is cut into chunks of lines where a rolling hash over neighbouring line
-hashes says so. The cut depends on the lines around it alone, so a shared passage
-is cut alike wherever it stands, whatever comes before it. Chunks of two lines or
-more that occur elsewhere are compared byte by byte, and all but the first copy go.
+Every pair of neighbouring lines is looked up in the whole corpus. A passage of two
+lines or more that occurs elsewhere consists of such pairs, so it is found line by line
+from its first to its last, whatever stands around it, and all but the first copy go.
+Pairs are compared by their SHA-256 digests, which no two different texts are known to
+share, so no text has to move for it.
 """
 
 from __future__ import annotations
@@ -14,71 +15,68 @@ from pyspark.sql import functions as F
 from dumpworks.llm.rows import free_prefix, with_results
 from dumpworks.plans.workspace import stored
 
-MEAN_LINES = 3
-"""A boundary falls after one line in so many on average."""
 
-_ESCAPE, _MARK = "\u0001\u0002", "\u0001\u0003"
+def text_lines(text: Column) -> Column:
+    """The text as an array of lines; joined by line feeds they give the text back."""
+    return F.split(text, "\n", -1)
 
 
-def line_chunks(text: Column) -> Column:
-    """The text as an array of chunks; joined by line feeds they give the text back."""
-    # U+0001 marks the cuts, so where a text holds one, it is escaped meanwhile.
-    lines = F.split(F.replace(text, F.lit("\u0001"), F.lit(_ESCAPE)), "\n", -1)
-    pairs = F.arrays_zip(lines.alias("line"), F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))).alias("next"))
-
-    def closed(pair: Column) -> Column:
-        roll = F.xxhash64(F.xxhash64(pair["line"]), F.xxhash64(pair["next"]))
-        cut = pair["next"].isNotNull() & (F.pmod(roll, F.lit(MEAN_LINES)) == 0)
-        return F.when(cut, F.concat(pair["line"], F.lit(_MARK))).otherwise(pair["line"])
-
-    chunks = F.split(F.array_join(F.transform(pairs, closed), "\n"), _MARK + "\n", -1)
-    return F.transform(chunks, lambda chunk: F.replace(chunk, F.lit(_ESCAPE), F.lit("\u0001")))
-
-
-def remove_repeated_chunks(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Replace ``text`` by the text without repeated chunks and add ``n_chunks`` and ``n_removed``.
-
-    The first copy, by ``doc_id`` and position, stays. Single lines and chunks of blank lines are
-    never removed. A NULL text stays NULL, an empty text stays empty, and rows that repeat both id
-    and text count as one document. The columns ``keep`` (all by default) stay.
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``doc, start, end, digest`` of all neighbouring lines; blank lines between them don't count."""
+    doc = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    numbered = F.transform(text_lines(F.col("text")), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    full = docs.select(doc.alias("doc"), F.filter(
+        numbered, lambda item: item["line"].rlike(r"[^\x20\x09-\x0D]")).alias("lines")).filter(F.size("lines") > 1)
+    n = F.size("lines") - 1
+    pairs = full.select("doc", F.explode(F.arrays_zip(
+        F.slice("lines", F.lit(1), n).alias("a"), F.slice("lines", F.lit(2), n).alias("b"))).alias("pair"))
+    a, b = F.col("pair.a"), F.col("pair.b")
+    return pairs.select("doc", a["at"].alias("start"), b["at"].alias("end"),
+                        F.unhex(F.sha2(F.concat_ws("\n", a["line"], b["line"]), 256)).alias("digest"))
+
+
+def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Replace ``text`` by the text without repeated passages and add ``n_lines`` and ``n_removed`` (lines).
+
+    The first copy, by ``doc_id`` and position, stays. A line that repeats without a neighbour, and
+    blank lines outside a passage, are never removed. A NULL text stays NULL, an empty text stays
+    empty, and rows that repeat both id and text count as one document. The columns ``keep`` (all by
+    default) stay.
     """
     keep = docs.columns if keep is None else keep
     p = free_prefix(docs)
-    doc = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    chunked = docs.select(doc.alias("doc"), F.posexplode(line_chunks(F.col("text"))).alias("pos", "chunk"))
-    several = chunked.filter(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"[^\x20\x09-\x0D]"))
-    several = several.withColumn("key", F.xxhash64("chunk"))
-    repeated = several.groupBy("key").count().filter("count > 1").select("key")
-    copies = stored(several.join(repeated, "key"), "repeated-chunks")
-    # The text of each first copy is what the others are compared with.
-    firsts = copies.groupBy("key").agg(F.min(F.struct("doc", "pos", "chunk")).alias("first"))
-    place = F.struct("doc", "pos")
-    same = copies.join(firsts, "key").filter(
-        (F.col("chunk") == F.col("first.chunk")) & (place != F.struct("first.doc", "first.pos")))
-    removed = same.groupBy("doc").agg(F.collect_set("pos").alias("removed"))
+    pairs = line_pairs(docs)
+    repeated = pairs.groupBy("digest").count().filter("count > 1").select("digest")
+    copies = stored(pairs.join(repeated, "digest"), "repeated-lines")
+    origins = copies.groupBy("digest").agg(F.min(F.struct("doc", "start", "end")).alias("origin"))
+    # A pair that shares a line with its own first copy, as in three equal lines, is part of that copy.
+    later = copies.join(origins, "digest").filter(
+        (F.col("doc") != F.col("origin.doc")) | (F.col("start") > F.col("origin.end")))
+    removed = later.select("doc", F.explode(F.sequence("start", "end")).alias("at")).groupBy("doc").agg(
+        F.collect_set("at").alias("removed"))
 
     removed = removed.select(F.col("doc.id").alias(p + "id"), F.col("doc.hash").alias(p + "hash"),
                              F.col("removed").alias(p + "removed"))
-    parts = docs.withColumns({p + "doc_hash": F.xxhash64("text"), p + "chunks": line_chunks(F.col("text"))})
-    joined = parts.join(removed, F.col("doc_id").eqNullSafe(F.col(p + "id"))
-                        & (F.col(p + "doc_hash") == F.col(p + "hash")), "left")
-    chunks, gone = F.col(p + "chunks"), F.col(p + "removed")
-    left = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), gone)
+    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col(p + "id"))
+                       & (F.xxhash64("text") == F.col(p + "hash")), "left")
+    joined = joined.withColumn(p + "lines", text_lines(F.col("text")))
+    lines, gone = F.col(p + "lines"), F.col(p + "removed")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     text = F.when(gone.isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(chunks, i)), "\n"))
+        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     return joined.select(*with_results([name for name in keep if name != "text"], {
-        "text": text, "n_chunks": F.coalesce(F.size(chunks), F.lit(0)).cast("long"),
+        "text": text, "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.size(gone), F.lit(0)).cast("long")}))
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The documents with their own columns, repeated chunks removed."""
+def without_repeated_passages(docs: DataFrame) -> DataFrame:
+    """The documents with their own columns, repeated passages removed."""
     p = free_prefix(docs, "_in")
     inner = docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias(p))
-    rows = remove_repeated_chunks(inner)
+    rows = remove_repeated_passages(inner)
     return rows.select(*[F.col("text") if c == "text" else F.col(p)[c].alias(c) for c in docs.columns])
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the folder's ``documents`` table without repeated passages of lines."""
-    return remove_repeated_chunks(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"])
+    return remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"])

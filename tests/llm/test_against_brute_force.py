@@ -56,10 +56,27 @@ def test_repeated_passages_of_lines_go_wherever_they_stand(frame):
     lines = [" ".join(words(rng, 6)) for _ in range(60)]
     own = [[" ".join(words(rng, 5)) for _ in range(5)] for _ in range(3)]
     texts = ["\n".join(own[0] + lines), "\n".join(own[1] + lines + own[2]), "\n".join(own[2][:1]), "a\u0001\nb\u0001\u0003\nc"]
-    rows = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(frame(texts)).collect()}
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_passages(frame(texts)).collect()}
     assert [rows[i].text for i in (1, 3, 4)] == [texts[0], texts[2], texts[3]]
-    left = rows[2].text.split("\n")
-    assert set(own[1] + own[2]) <= set(left) and len(set(left) & set(lines)) < 30
+    assert rows[2].text == "\n".join(own[1] + own[2]) and (rows[2].n_lines, rows[2].n_removed) == (70, 60)
+
+
+def test_short_repeated_passages_go_whole(frame):
+    rng = random.Random(11)
+    texts, wanted = [], []
+    for size in (2, 3, 4, 5, 6) * 4:
+        shared = [" ".join(words(rng, 6)) for _ in range(size)]
+        for copy in range(3):
+            before, after = ([" ".join(words(rng, 6)) for _ in range(rng.randint(0, 3))] for _ in range(2))
+            texts.append("\n".join(before + shared + after))
+            wanted.append("\n".join(before + after) if copy else texts[-1])
+    one = " ".join(words(rng, 6))
+    for text, left in ((f"{one}\n\nx1", None), (f"x2\n{one}\n\nx3", None), ("r\nr\nr", None), ("s\ns\ns\ns\ns", "s\ns"),
+                       ("p\n\n\n\nq\n", None), ("x4\np\n\n\n\nq\nx5", "x4\nx5")):
+        texts.append(text)
+        wanted.append(text if left is None else left)
+    rows = line_dedup.remove_repeated_passages(frame(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == wanted
 
 
 def test_bytes_of_repeated_strings_are_removed_exactly(frame):
