@@ -24,19 +24,27 @@ from dumpworks.llm.rows import free_prefix, with_results
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-FOUND = re.compile(r"""
+ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+DAY = r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])"
+NATIONAL = r"\d{3}-\d{2}-\d{4}(?![\d-])"
+
+FOUND = re.compile(rf"""
     (?P<mail>(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-  | (?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d))
-  | (?P<secret>(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{32,128}(?![A-Za-z0-9]))
-  | (?P<address>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
-  | (?P<day>(?<![\d/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-]))
-  | (?P<national>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-  | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))
+  | (?P<phone>\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2,3}}(?!\d))
+  | (?P<secret>(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{{32,128}}(?![A-Za-z0-9]))
+  | (?P<address>(?<![\d.]){ADDRESS})
+  | (?P<day>(?<![\d/-]){DAY})
+  | (?P<national>(?<![\d-]){NATIONAL})
+  | (?P<cards>(?<![\d.])\d(?:-?\d|[ ](?!{ADDRESS}|{DAY}|{NATIONAL})\d){{12,}})
 """, re.VERBOSE)
 
 
 MAY_HOLD = re.compile("[0-9@]")
 
+CARD_DIGITS = range(13, 20)
+PRINTED = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+"""Digits in each group of a card number as cards show it."""
+
 
 class Permutation:
     """A keyed permutation of the numbers below ``size`` in which no number stays in place."""
@@ -77,6 +85,37 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def is_card(value: str) -> bool:
+    """Whether the digits have the check digit of a card number."""
+    digits = re.sub(r"\D", "", value)
+    return check_digit(digits[:-1]) == digits[-1] and bool(digits.strip("0"))
+
+
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a run of digit groups, which may hold dates, codes or order numbers too.
+
+    Unbroken numbers come first, then groups as printed on cards, then the whole run, then other
+    groups. Those have three digits or more each, as any list of small numbers would hold a card otherwise.
+    """
+    groups = [match.span() for match in re.finditer(r"\d+", run)]
+    options = []
+    for first, (start, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for left, end in groups[first:]:
+            sizes += (end - left,)
+            if sum(sizes) >= CARD_DIGITS.stop:
+                break
+            if sum(sizes) in CARD_DIGITS:
+                rank = 0 if len(sizes) == 1 else 1 if sizes in PRINTED else 2 if end - start == len(run) else 3
+                if rank < 3 or min(sizes) > 2:
+                    options.append((rank, -sum(sizes) if rank == 3 else 0, start, end))
+    found: list[tuple[int, int]] = []
+    for _, _, start, end in sorted(options):
+        if all(end <= a or b <= start for a, b in found) and is_card(run[start:end]):
+            found.append((start, end))
+    return sorted(found)
+
+
 class Pseudonyms:
     """Pseudonyms under one secret key; ``step=-1`` turns them back into the values."""
 
@@ -86,7 +125,7 @@ class Pseudonyms:
         self.kinds: dict[str, Callable[[str], str | None]] = {
             "mail": self.mail, "phone": lambda v: self.digits("phone", v, len(v.split(" ")[0]) if " " in v else 2),
             "secret": self.secret, "address": self.address, "day": self.day,
-            "national": lambda v: self.digits("national", v, 0), "card": self.card}
+            "national": lambda v: self.digits("national", v, 0)}
 
     def permute(self, kind: str, value: int, size: int) -> int:
         if (kind, size) not in self.permutations:
@@ -144,20 +183,31 @@ class Pseudonyms:
             if form != "%m/%d/%Y" or found.day > 12:
                 return found.strftime(form)
 
-    def card(self, value: str) -> str | None:
-        digits = re.sub(r"\D", "", value)
-        if check_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
-            return None
-        body = self.characters("card", digits[:-1])
+    def card(self, value: str) -> str:
+        body = self.characters("card", re.sub(r"\D", "", value)[:-1])
         new = iter(body + check_digit(body))
         return "".join(next(new) if c.isdigit() else c for c in value)
 
+    def cards(self, run: str) -> tuple[str, int]:
+        """The run with all card numbers replaced, and how many there were."""
+        spans = card_spans(run)
+        while spans:
+            for start, end in spans:
+                run = run[:start] + self.card(run[start:end]) + run[end:]
+            if card_spans(run) == spans:  # else the pseudonyms couldn't be told from their neighbours and turned back
+                break
+        return run, len(spans)
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with all valid values replaced, and how many there were."""
         count = 0
 
         def new(match: re.Match) -> str:
             nonlocal count
+            if match.lastgroup == "cards":
+                run, n = self.cards(match[0])
+                count += n
+                return run
             value = self.kinds[match.lastgroup](match[0])
             count += value is not None
             return match[0] if value is None else value

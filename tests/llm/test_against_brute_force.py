@@ -182,6 +182,23 @@ def test_pseudonyms_keep_format_and_turn_back(frame):
     assert {r.doc_id: r.text for r in back.collect()} == {i + 1: t for i, t in enumerate(texts)}
 
 
+def test_cards_beside_other_numbers_are_replaced(frame):
+    # Card numbers, dates and codes made up for the test.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005", "41111111 11111111"]
+    around = ["{} 12/27", "{} 123", "{} 1234", "12/27 {}", "order 12 {} 0042", "1234 5678 {}", "no. 77-{}", "Visa-{}-x", "{} {}",
+              "{} 2027-12-31", "{} 31.12.2027", "{} 10.0.0.7", "{} 123-45-6789"]
+    texts = [form.replace("{}", card) for card in cards for form in around]
+    other = ["4111 1111 1111 1112 12/27", "10 20 30 40 50 60 70 80 90 11 12 13", "0.4111111111111111"]
+    hidden = pseudonyms.pseudonymize(frame(texts + other), b"key")
+    rows = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert rows[len(texts):] == other
+    for i, (old, new) in enumerate(zip(texts, rows, strict=False)):
+        assert cards[i // len(around)] not in new, (old, new)
+        assert not any(v in new for v in ("2027-12-31", "31.12.2027", "10.0.0.7", "123-45-6789")), (old, new)
+    back = pseudonyms.pseudonymize(hidden.select("doc_id", "text"), b"key", step=-1)
+    assert [r.text for r in back.orderBy("doc_id").collect()] == texts + other
+
+
 def test_sources_come_to_their_targets(frame):
     rng = random.Random(10)
     docs = None
