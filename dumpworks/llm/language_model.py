@@ -4,6 +4,10 @@ A small network predicts each word class from the two words before it and the tw
 it, with the word itself hidden. A document's score is the sum of the log-probabilities
 that it gives to the document's own words. The network learns from every word of the
 corpus: each task trains on its documents with numpy, and Spark averages the weights.
+
+The most frequent words are classes of their own. The others share a class with all words
+of their length, and a table of how often each word occurs in the corpus gives their
+probability within it.
 """
 
 from __future__ import annotations
@@ -16,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.llm.words import Texts, Words, text_chunks
+from dumpworks.plans.workspace import stored
 
 GROUPS = 16
 CLASSES = GROUPS * GROUPS
 LENGTH_CLASSES = 32
 """Words outside the most frequent ones are told apart by their length, up to so many bytes."""
 
+COMMON_WORDS = 1 << 16
+"""Counts of so many words go to every task; those of all others are joined."""
+
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
 ROUNDS = 2
@@ -32,20 +40,28 @@ SHAPES = {"context": (len(OFFSETS), CLASSES + 1, WIDTH), "bias": (WIDTH,), "grou
           "member": (GROUPS, WIDTH + 1, GROUPS)}
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of the whole corpus, most frequent first."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word, length, n``: hash, length class and number of occurrences of every word of the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches, limit=4 << 20):
-            keys, counts = np.unique(Words(texts, texts.prefix_hashes(fold_case=True)).hash, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
+            words = Words(texts, texts.prefix_hashes(fold_case=True))
+            keys, first, counts = np.unique(words.hash, return_index=True, return_counts=True)
+            length = np.minimum((words.end - words.start)[first], LENGTH_CLASSES) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(length), pa.array(counts)],
+                                             names=["word", "length", "n"])
+
+    rows = docs.select("text").mapInArrow(run, "word long, length long, n long")
+    return stored(rows.groupBy("word").agg(F.min("length").alias("length"), F.sum("n").alias("n")), "word-counts")
 
-    counts = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+def frequent_words(counts: DataFrame) -> np.ndarray:
+    """Hashes of the most frequent words of the whole corpus, most frequent first."""
     top = counts.orderBy(F.desc("n"), "word").limit(CLASSES - LENGTH_CLASSES).collect()
     return np.array([row.word for row in top], np.int64).view(np.uint64)
 
 
-def word_classes(texts: Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every word, and the classes around it (``CLASSES`` outside the document)."""
+def word_classes(texts: Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and class of every word, the classes around it (``CLASSES`` outside the document), and its hash."""
     words = Words(texts, texts.prefix_hashes(fold_case=True))
     classes = len(frequent) + np.minimum(words.end - words.start, LENGTH_CLASSES) - 1
     if len(frequent):
@@ -59,7 +75,7 @@ def word_classes(texts: Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.nda
             (slice(None, -offset), slice(offset, None))
         same = words.doc[here] == words.doc[there]
         row[here][same] = classes[there][same]
-    return np.column_stack((words.doc, classes)), around
+    return np.column_stack((words.doc, classes)), around, words.hash
 
 
 class WindowNetwork:
@@ -147,7 +163,7 @@ def train_network(docs: DataFrame, frequent: np.ndarray) -> WindowNetwork:
         def run(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
             local, sizes, seen = WindowNetwork(start.copy()), np.full(len(start), 1e-4, np.float32), 0
             for _, texts in text_chunks(batches):
-                words, around = word_classes(texts, frequent)
+                words, around, _ = word_classes(texts, frequent)
                 local.train(words[:, 1], around, sizes)
                 seen += len(words)
             if seen:
@@ -166,26 +182,54 @@ def train_network(docs: DataFrame, frequent: np.ndarray) -> WindowNetwork:
     return network
 
 
-def score_documents(docs: DataFrame, frequent: np.ndarray, network: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, network: WindowNetwork) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` for every row.
 
-    A NULL or empty text has no words, log-likelihood 0 and a NULL ``per_word``. Repeated rows score alike.
+    Within its length class, a word that occurs ``n`` times in the corpus has a share of ``n + 1``, and
+    all words that the corpus lacks have a share of 1 together. A NULL or empty text has no words,
+    log-likelihood 0 and a NULL ``per_word``. Repeated rows score alike.
     """
+    others = counts.filter(~F.col("word").isin(frequent.view(np.int64).tolist()))
+    shares = np.ones(LENGTH_CLASSES)
+    for row in others.groupBy("length").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        shares[row.length] += row.n
+    common = others.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, gains = hashes[order], np.log1p(common["n"].to_numpy(float)[order])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            words, around = word_classes(texts, frequent)
-            total = np.bincount(words[:, 0], network.log_likelihood(words[:, 1], around), len(texts)).astype(float)
+            words, around, keys = word_classes(texts, frequent)
+            scores = network.log_likelihood(words[:, 1], around)
+            shared = np.flatnonzero(words[:, 1] >= len(frequent))
+            scores[shared] -= np.log(shares)[words[shared, 1] - len(frequent)]
+            if len(hashes):
+                at = np.minimum(np.searchsorted(hashes, keys[shared]), len(hashes) - 1)
+                known = hashes[at] == keys[shared]
+                scores[shared[known]] += gains[at[known]]
+                shared = shared[~known]
+            total = np.bincount(words[:, 0], scores, len(texts)).astype(float)
             count = np.bincount(words[:, 0], minlength=len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(count), pa.array(total, pa.float64())],
-                                             names=["doc_id", "n_words", "log_likelihood"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_words long, log_likelihood double")
-    return rows.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+            bounds = np.searchsorted(words[shared, 0], np.arange(len(texts) + 1)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys[shared].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(count), pa.array(total, pa.float64()), rare],
+                names=["row", "doc_id", "n_words", "known", "rare"])
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    rows = stored(numbered.mapInArrow(
+        run, "row long, doc_id long, n_words long, known double, rare array<long>"), "word-scores")
+    joined = rows.select("row", F.explode("rare").alias("word")).join(others.select("word", "n"), "word")
+    rare = joined.groupBy("row").agg(F.sum(F.log1p("n")).alias("gain"))
+    total = F.col("known") + F.coalesce("gain", F.lit(0.0))
+    return rows.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("per_word"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Pseudo-likelihood of the folder's ``documents`` under a network trained on them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    frequent = frequent_words(docs)
-    return score_documents(docs, frequent, train_network(docs, frequent))
+    counts = word_counts(docs)
+    frequent = frequent_words(counts)
+    return score_documents(docs, counts, frequent, train_network(docs, frequent))

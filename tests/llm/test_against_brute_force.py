@@ -100,13 +100,27 @@ def test_bytes_of_repeated_strings_are_removed_exactly(frame):
 def test_language_model_beats_an_untrained_one_on_ordered_text(frame):
     rng = random.Random(5)
     docs = frame([" ".join("the cat sat on a mat".split() * rng.randint(2000, 3000)) for _ in range(60)])
-    frequent = language_model.frequent_words(docs)
+    counts = language_model.word_counts(docs)
+    frequent = language_model.frequent_words(counts)
     network = language_model.train_network(docs, frequent)
     test = frame(["the cat sat on a mat " * 5, "mat the a on cat sat sat the " * 4])
-    ordered, mixed = (r.per_word for r in language_model.score_documents(test, frequent, network).orderBy("doc_id").collect())
+    ordered, mixed = (r.per_word for r in language_model.score_documents(test, counts, frequent, network).orderBy("doc_id").collect())
     assert ordered > mixed and ordered > -2.5
 
 
+def test_rare_words_score_by_how_often_they_occur(frame, monkeypatch):
+    often = " ".join(f"w{i}" for i in range(224))
+    docs = frame([f"{often} {often}"] * 30 + ["zebra " * 40 + "tapir"])
+    counts = language_model.word_counts(docs)
+    frequent = language_model.frequent_words(counts)
+    test = frame([f"w1 w2 {word} w3" for word in ("zebra", "tapir", "qqqqq")])
+    for common in (language_model.COMMON_WORDS, 1, 0):  # the last two join the counts
+        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+        scored = language_model.score_documents(test, counts, frequent, language_model.WindowNetwork())
+        zebra, tapir, unknown = (r.log_likelihood for r in scored.orderBy("doc_id").collect())
+        assert np.allclose([zebra - unknown, tapir - unknown], np.log([41, 2]))
+
+
 def test_token_counts_equal_the_best_split(frame):
     rng = random.Random(6)
     scores = {"▁": -2.0} | {w: -rng.random() * 9 - 1 for w in words(rng, 80)}
