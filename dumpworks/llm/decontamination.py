@@ -3,7 +3,7 @@
 An item with an error budget of ``k`` edits is split into ``k + 1`` pieces. Text that
 holds the item with at most ``k`` edits holds at least one piece unchanged, so exact
 hits of the pieces find every possible match, and Myers' bit-parallel edit distance
-decides each of them.
+decides each of them. Short items are searched for as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ ERRORS_PER_100 = 5
 """Edits allowed for every 100 characters of an item."""
 
 MIN_CHARS = 40
-"""Shorter items turn up in ordinary text by chance and are never reported."""
+"""Shorter items may turn up in ordinary text by chance: they allow no edits, and no document is dropped for them by default."""
 
 BLOCK_CHARS = 8_000_000
 """Benchmark text that one pass over the documents searches for; larger benchmarks take several passes."""
@@ -32,6 +32,16 @@ def normal_text(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def allowed_edits(item: str) -> int:
+    """Error budget of an item in normal text."""
+    return len(item) * ERRORS_PER_100 // 100 if len(item) >= MIN_CHARS else 0
+
+
+def between_words(text: str, start: int, end: int) -> bool:
+    """Whether the span cuts no word of the text in two."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def best_match(pattern: str, text: str) -> tuple[int, int]:
     """Least edit distance of ``pattern`` to any substring of ``text``, and where the first such substring ends."""
     size = len(pattern)
@@ -63,7 +73,7 @@ class PieceIndex:
         self.items = items
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(items):
-            count = len(text) * ERRORS_PER_100 // 100 + 1
+            count = allowed_edits(text) + 1
             cuts = [len(text) * i // count for i in range(count + 1)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(text[start:end], []).append((number, start))
@@ -79,11 +89,13 @@ class PieceIndex:
         for last, (length, places) in self.finder.iter(text):
             for number, offset in places:
                 item = self.items[number][1]
-                budget = len(item) * ERRORS_PER_100 // 100
+                budget = allowed_edits(item)
                 start = last + 1 - length - offset
                 if number in found and found[number][0] == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))
+                if len(item) < MIN_CHARS and not between_words(text, start, start + len(item)):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[number] = (0, start, start + len(item))
                     continue
@@ -95,17 +107,17 @@ class PieceIndex:
             yield number, *match
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, min_chars: int = 1) -> DataFrame:
     """``doc_id, item_id, distance, start, end`` for every document that holds a benchmark item.
 
     Case and white space don't count; positions refer to the text without such differences. Each
     (document, item) appears once, with its closest match. Documents and items without text, and
-    items under ``MIN_CHARS`` characters, match nothing; repeated document rows each give their rows,
+    items under ``min_chars`` characters, match nothing; repeated document rows each give their rows,
     and rows with the same id and item text count as one item.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
-        F.length("text") >= MIN_CHARS).distinct()
+        F.length("text") >= min_chars).distinct()
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = chars // BLOCK_CHARS + 1
     schema = "doc_id long, item_id long, distance int, start long, end long"
@@ -129,7 +141,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         mine = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         wanted = [(row.item_id, text) for row in mine.toLocalIterator()
-                  if len(text := normal_text(row.text)) >= MIN_CHARS]
+                  if len(text := normal_text(row.text)) >= min_chars]
         if not wanted:
             continue
         found = stored(search(wanted), "benchmark-matches")
@@ -137,9 +149,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return spark.createDataFrame([], schema) if result is None else result
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item. Documents without an id can't be told apart and stay."""
-    found = find_benchmark_text(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents that hold no benchmark item of ``min_chars`` characters or more.
+
+    Documents without an id can't be told apart and stay.
+    """
+    found = find_benchmark_text(docs, benchmark, min_chars).select(F.col("doc_id").alias("_found")).distinct()
     return docs.join(found, docs["doc_id"] == F.col("_found"), "left_anti")
 
 

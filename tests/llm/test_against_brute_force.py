@@ -38,6 +38,15 @@ def test_benchmark_items_with_few_edits_are_found(frame, spark):
     assert sorted((r.doc_id, r.distance) for r in found.collect()) == [(1, 0), (2, 0), (3, budget)]
 
 
+def test_short_benchmark_items_are_found_between_words(frame, spark):
+    items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "capital of Peru")], "item_id long, text string")
+    docs = frame(["Q: who  wrote emma? A", "capital of Perugia, capital of Peru", "the capital of Perus", "who wrote Anna?"])
+    found = decontamination.find_benchmark_text(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.start) for r in found) == [(1, 1, 0, 3), (2, 2, 0, 20)]
+    assert decontamination.without_benchmark_text(docs, items).count() == 4
+    assert decontamination.without_benchmark_text(docs, items, 1).count() == 2
+
+
 def test_bit_parallel_distance_equals_the_table(frame):
     rng = random.Random(2)
     for _ in range(200):
