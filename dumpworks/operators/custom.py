@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import os
 import shlex
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+
 def pair(key: Column, value: Column) -> Column:
     """One emitted ``(key, value)`` pair."""
     return F.struct(key.cast("string").alias("key"), value.alias("value"))
@@ -49,6 +50,34 @@ def alliteration_emitter(bigrams: DataFrame) -> Column:
     )
 
 
+RecordLogic = Callable[[Row], Iterable[tuple[str, int]]]
+
+
+def checked_pairs(logic: RecordLogic, record: Row) -> list[tuple[str, int]]:
+    """The pairs of one record; raises on keys that can't stand in a line of text."""
+    pairs = [(key, value) for key, value in logic(record)]
+    for key, _ in pairs:
+        if not isinstance(key, str) or any(c in key for c in "\t\n\r"):
+            raise ValueError(f"a key must be text without tabs and line ends, not {key!r}")
+    return pairs
+
+
+def fold_records(ingested: DataFrame, logic: RecordLogic) -> DataFrame:
+    """``accepted, key, value, records``: a user's Python function over accepted records, its values added per key.
+
+    Records are handed to the function in Arrow batches, one call each. ``records`` adds up to the number of
+    accepted and of rejected ones; a record without pairs counts under a NULL key. Errors in the function fail the job.
+    """
+    columns = [c for c in ingested.columns if c not in ("_raw", "_error")]
+    emit = F.udf(lambda record: None if record is None else checked_pairs(logic, record),
+                 "array<struct<key:string,value:bigint>>", useArrow=True)
+    ok = F.col("_error").isNull()
+    pairs = ingested.select(ok.alias("accepted"), F.posexplode_outer(emit(F.when(ok, F.struct(*columns)))).alias("place", "pair"))
+    first = F.coalesce(F.col("place") == 0, F.lit(True))
+    return pairs.groupBy("accepted", F.col("pair.key").alias("key")).agg(
+        F.sum("pair.value").alias("value"), F.count_if(first).alias("records"))
+
+
 COUNT_LINE = r"\ALongValueSum:(.*)\t([+-]?[0-9]+)\z"
 
 

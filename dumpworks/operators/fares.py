@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dumpworks.functions.clock import local_date, utc_month
+from dumpworks.operators.markets import finite
+from dumpworks.plans.workspace import stored
 
 QUOTE = ["origin", "destination", "departure_ts", "return_ts", "price", "observed_ts"]
 TRIP = ["origin", "destination", "departure_ts", "return_ts"]
@@ -20,10 +22,6 @@ ROUTE = ["origin", "destination"]
 LEAD_BANDS = [("0-6", 0), ("7-13", 7), ("14-29", 14), ("30-59", 30), ("60-89", 60), ("90-179", 90), ("180+", 180)]
 
 
-def finite(c: str) -> F.Column:
-    return ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
-
-
 def dedupe_quotes(quotes: DataFrame) -> DataFrame:
     """One row per distinct quote with its number of copies and the least file holding it."""
     return quotes.groupBy(*QUOTE).agg(F.count(F.lit(1)).alias("copies"), F.min("file_name").alias("first_file"))
@@ -103,6 +101,42 @@ def distinct_destinations(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def _median_within(quotes: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The route's lower median if it lies from ``low`` to ``high``; 0 if it is lower and no row if it is higher."""
+    place = F.when(F.col("price") < F.col("low"), 0.0).otherwise(F.col("price"))
+    counts = quotes.join(ranges, ROUTE).where(F.col("price") <= F.col("high")).groupBy(
+        *ROUTE, "n", place.alias("price")).agg(F.count(F.lit(1)).alias("c"))
+    so_far = F.sum("c").over(Window.partitionBy(*ROUTE).orderBy("price"))
+    return counts.withColumn("so_far", so_far).where(F.col("so_far") * 2 >= F.col("n")).groupBy(*ROUTE).agg(
+        F.min("price").alias("typical_price"))
+
+
+def typical_prices(quotes: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """The exact lower median of each route's prices, which must be above 0.
+
+    A sketch narrows each route down to the few prices around its middle. Only these are put in order; those
+    below are counted. So no task orders all prices of a busy route.
+    """
+    middle = [0.5 - 2 / accuracy, 0.5 + 2 / accuracy]
+    ranges = stored(quotes.groupBy(*ROUTE).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("price", middle, accuracy).alias("q"),
+    ).select(*ROUTE, "n", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")), "price-ranges")
+    found = stored(_median_within(quotes, ranges).where("typical_price > 0"), "typical-prices")
+    missed = ranges.join(found, ROUTE, "left_anti")
+    if missed.isEmpty():
+        return found
+    everything = missed.select(*ROUTE, "n", F.lit(0.0).alias("low"), F.lit(float("inf")).alias("high"))
+    return found.unionByName(_median_within(quotes, everything))
+
+
+def bargains(distinct_quotes: DataFrame, share: float = 0.5) -> DataFrame:
+    """Quotes at ``share`` of the typical price of their route or less, with that price."""
+    quotes = stored(distinct_quotes.where(finite("price") & (F.col("price") > 0)).select(*QUOTE), "quotes")
+    typical = typical_prices(quotes)
+    return quotes.join(typical, ROUTE).where(F.col("price") <= F.lit(share) * F.col("typical_price")).select(
+        *QUOTE, "typical_price")
+
+
 # Reference SQL (DuckDB, over the raw ``fare_lines`` table) for the quote ingest;
 # the tests compare the jobs with it.
 
@@ -129,3 +163,10 @@ WHERE k = 6 AND departure_ts IS NOT NULL AND return_ts IS NOT NULL AND price IS
 INGEST_FLIGHTS_SQL = _ingest_flights_sql()
 
 COUNT_FLIGHTS_SQL = "SELECT 'total' AS key, count(*)::BIGINT AS n FROM (" + INGEST_FLIGHTS_SQL + ") HAVING count(*) > 0"
+
+FARE_BARGAINS_SQL = f"""
+WITH q AS (SELECT DISTINCT origin, destination, departure_ts, return_ts, price, observed_ts FROM ({INGEST_FLIGHTS_SQL})
+           WHERE isfinite(price) AND price > 0),
+  t AS (SELECT origin, destination, quantile_disc(price, 0.5) AS typical_price FROM q GROUP BY ALL)
+SELECT q.*, typical_price FROM q JOIN t USING (origin, destination) WHERE price <= 0.5 * typical_price
+"""

@@ -321,6 +321,12 @@ PAGE_XML_SCHEMA = T.StructType(
     _strings("title", "id")
     + [T.StructField("revision", T.ArrayType(REVISION_XML_SCHEMA)), T.StructField("_corrupt_record", T.StringType())]
 )
+HISTORY_XML_SCHEMA = T.StructType(
+    _strings("id")
+    + [T.StructField("revision", T.ArrayType(T.StructType(
+        _strings("id", "timestamp") + [T.StructField("contributor", T.ArrayType(T.StructType(_strings("username", "ip"))))]))),
+       T.StructField("_corrupt_record", T.StringType())]
+)
 
 
 def parse_xml(c: Column | str, schema: T.StructType) -> Column:
@@ -343,12 +349,31 @@ def file_name_time(file_name: Column) -> Column:
     return F.when(b.rlike(FILE_NAME_TIME), lenient_timestamp(*parts))
 
 
+STATION_FIELDS = [name for name in STATION_XML_SCHEMA.fieldNames() if name != "_corrupt_record"]
+# A start tag that is followed by another start tag rather than by its end tag.
+NESTED_ELEMENT = r"<[^/!?<>][^<>]*(?<!/)>[^<]*+<[^/]"
+WRAPPER_TAG = rf"</?+(?!(?:station|{'|'.join(STATION_FIELDS)})[\s/>])[^!?<>][^<>]*>"
+
+
+def unwrapped(xml: Column) -> Column:
+    """A station record without the tags of elements other than its fields, so that every field is a direct child."""
+    return F.regexp_replace(xml, WRAPPER_TAG, "")
+
+
 def ingest_stations(records: DataFrame) -> DataFrame:
-    """Station fragments (``file_name, ordinal, xml``) to typed snapshot rows."""
+    """Station fragments (``file_name, ordinal, xml``) to typed snapshot rows.
+
+    A field may stand at any depth; the first element of its name counts. Only records with elements inside
+    others are parsed a second time for it.
+    """
+    whole = parse_xml("xml", STATION_XML_SCHEMA)
+    inside = F.substr("xml", F.instr("xml", ">") + 1)
+    deep = inside.rlike(NESTED_ELEMENT) & whole.getField("_corrupt_record").isNull()
     r = records.select(
-        *RECORD_KEYS, "file_mtime", F.col("xml").alias("_raw"), parse_xml("xml", STATION_XML_SCHEMA).alias("_x")
+        *RECORD_KEYS, "file_mtime", F.col("xml").alias("_raw"),
+        F.when(deep, parse_xml(unwrapped(F.col("xml")), STATION_XML_SCHEMA)).otherwise(whole).alias("_x")
     )
-    t = {k: first_text(F.col("_x").getField(k)) for k in STATION_XML_SCHEMA.fieldNames() if k != "_corrupt_record"}
+    t = {k: first_text(F.col("_x").getField(k)) for k in STATION_FIELDS}
     typed = r.select(
         *RECORD_KEYS, "file_mtime", "_raw",
         F.col("_x._corrupt_record").isNull().alias("_well_formed"),

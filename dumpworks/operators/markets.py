@@ -16,6 +16,10 @@ from dumpworks.operators.ingest import PRICE_COLUMNS
 PRICE_KEY = ["exchange", "symbol", "date"]
 
 
+def finite(c: str) -> F.Column:
+    return ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
+
+
 def floored_max(c: str) -> F.Column:
     """Greatest value of a group, never below zero; NaN anywhere makes it NaN."""
     return F.greatest(F.max(c), F.lit(0.0))
@@ -183,6 +187,73 @@ def dividend_yield(dividends: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
+def total_return(merged: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Growth of one share of each stock from its first to its last price, with and without its dividends.
+
+    A dividend buys more shares at the close of the first price date on or after its own date. Prices and
+    dividends of a stock are read backwards once, so that each dividend meets the date that follows it without
+    being joined to all prices. Closes and dividends that aren't finite and above 0 don't count, a repeated
+    dividend counts once, and one on the first price date or outside the prices is ignored.
+    """
+    stock = ["exchange", "symbol"]
+    prices = merged.where(finite("close") & (F.col("close") > 0)).select(
+        *stock, "date", "close", F.lit(None).cast("double").alias("dividend"))
+    paid = dividends.where(finite("dividend") & (F.col("dividend") > 0)).select(*PRICE_KEY, "dividend").distinct()
+    events = prices.unionByName(paid.withColumn("close", F.lit(None).cast("double")))
+    # Of a date's events the price comes first when read backwards, so that a dividend of that date meets it.
+    onward = Window.partitionBy(*stock).orderBy(F.desc("date"), F.col("close").isNull())
+    priced = F.when(F.col("close").isNotNull(), F.struct("date", "close"))
+    bought = events.select(
+        *stock, "dividend", F.last(priced, ignorenulls=True).over(onward).alias("at"),
+        F.min(F.when(F.col("close").isNotNull(), F.col("date"))).over(Window.partitionBy(*stock)).alias("first_date"),
+    ).where(F.col("at").isNotNull())
+    days = bought.groupBy(*stock, "first_date", "at").agg(F.sum("dividend").alias("paid"), F.count("dividend").alias("n"))
+    later = F.col("at.date") > F.col("first_date")
+    factor = F.when(later, 1 + F.coalesce("paid", F.lit(0.0)) / F.col("at.close")).otherwise(1.0)
+    return days.groupBy(*stock).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum(F.when(later, F.col("n")).otherwise(0)).alias("dividends"),
+        F.product(factor).alias("shares"),
+    ).select(
+        *stock, F.col("first.date").alias("first_date"), F.col("last.date").alias("last_date"), "dividends",
+        (F.col("last.close") / F.col("first.close")).alias("price_growth"),
+        (F.col("shares") * F.col("last.close") / F.col("first.close")).alias("total_growth"),
+    )
+
+
+def traded_value_subtotals(merged: DataFrame) -> DataFrame:
+    """Traded value, stocks and trading days per day, month, year and in total, by exchange and for all together.
+
+    Rows are first added up per exchange and day and per stock and month. All levels then come from these two
+    smaller tables, in one pass over each. ``exchange`` is NULL for the whole market, ``period_start`` for the total.
+    """
+    rows = merged.where(finite("close"))
+    levels = {"month": F.trunc("date", "month"), "year": F.trunc("date", "year")}
+    daily = rows.groupBy("exchange", "date").agg(
+        F.sum(F.col("close") * F.col("volume").cast("double")).alias("value"), F.count(F.lit(1)).alias("stocks"))
+    monthly = rows.select("exchange", "symbol", levels["month"].alias("date")).distinct()
+
+    def at_all_levels(table: DataFrame, periods: list[str], *sums: F.Column) -> DataFrame:
+        wide = table.select("*", F.col("exchange").alias("market"), F.col("date").alias("day"), *[c.alias(n) for n, c in levels.items()])
+        sets = [[F.col(c) for c in (*place, *period)] for place in (["market"], []) for period in [[p] for p in periods] + [[]]]
+        columns = ["market", *periods]
+        grouped = wide.groupingSets(sets, *columns).agg(
+            *[(F.grouping(c) == 0).alias(f"by_{c}") for c in columns], *sums)
+        period = F.lit("all")
+        for name in periods:
+            period = F.when(F.col(f"by_{name}"), name).otherwise(period)
+        return grouped.select(
+            F.when(F.col("by_market"), F.col("market")).alias("exchange"), "by_market", period.alias("period"),
+            F.coalesce(*periods).alias("period_start"), *grouped.columns[2 * len(columns):])
+
+    values = at_all_levels(daily, ["day", "month", "year"], F.sum("value").alias("traded_value"), F.sum("stocks").alias("stocks"),
+                           F.count_distinct("date").alias("trading_days"))
+    stocks = at_all_levels(monthly, ["month", "year"], F.count_distinct("exchange", "symbol").alias("symbols"))
+    same = [values[c].eqNullSafe(stocks[c]) for c in ("exchange", "by_market", "period", "period_start")]
+    return values.join(stocks, same, "left").select(
+        values["exchange"], values["period"], values["period_start"], "traded_value",
+        F.coalesce("symbols", "stocks").alias("symbols"), "trading_days")
+
+
 # Reference SQL (DuckDB, over the raw ``price_lines`` table) for the exchange-line
 # jobs; the tests compare the jobs with it.
 
@@ -256,3 +327,23 @@ INGEST_DIVIDENDS_SQL = "WITH " + comma_fields_sql("dividend_lines") + f""",
 SELECT file_name, line_no, exchange, symbol, date, dividend FROM t
 WHERE k = 4 AND date IS NOT NULL AND dividend IS NOT NULL
 """
+
+_MERGED_PRICES_SQL = _PRICE_ROWS_SQL.rstrip() + """,
+  m AS (SELECT * FROM (SELECT t.*, row_number() OVER (PARTITION BY exchange, symbol, date
+                              ORDER BY l.file_mtime DESC, file_name COLLATE "binary" DESC, line_no DESC) AS place
+                       FROM t JOIN l USING (file_name, line_no)
+                       WHERE k = 9 AND date IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+                         AND close IS NOT NULL AND volume IS NOT NULL AND adj_close IS NOT NULL) WHERE place = 1)
+"""
+
+TRADED_VALUE_SUBTOTALS_SQL = _MERGED_PRICES_SQL + """,
+  r AS (SELECT exchange, symbol, date, date_trunc('month', date)::DATE AS month, date_trunc('year', date)::DATE AS year,
+               close * volume AS value FROM m WHERE isfinite(close))
+SELECT CASE WHEN grouping(exchange) = 0 THEN exchange END AS exchange,
+       CASE WHEN grouping(date) = 0 THEN 'day' WHEN grouping(month) = 0 THEN 'month'
+            WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS period,
+       coalesce(date, month, year) AS period_start, sum(value) AS traded_value,
+       count(DISTINCT (exchange, symbol))::BIGINT AS symbols, count(DISTINCT r.date)::BIGINT AS trading_days
+FROM r GROUP BY GROUPING SETS ((exchange, date), (exchange, month), (exchange, year), (exchange), (date), (month), (year), ())
+HAVING count(*) > 0
+"""

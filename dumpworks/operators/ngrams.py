@@ -91,6 +91,30 @@ def word_relative_frequency(unigrams: DataFrame) -> DataFrame:
     return j.select("gram", "year", "total", "year_total", share.alias("share"))
 
 
+def rising_words(unigrams: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` grams whose share of a decade's occurrences grew most since the decade before.
+
+    Each decade's totals are also counted as the next decade's past, so both sides meet in one aggregate and a
+    gram that is missing on either side counts as 0 there. Decades without a decade before them give no rows.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("long")
+    totals = unigrams.groupBy(decade.alias("decade"), "gram").agg(_long_sum("match_count").alias("n"))
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("decade").alias("decade"), F.col("n").alias("now"), none.alias("before")),
+        F.struct((F.col("decade") + 10).alias("decade"), none.alias("now"), F.col("n").alias("before")))
+    both = totals.select("gram", F.inline(sides)).groupBy("decade", "gram").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before"))
+    whole = both.groupBy("decade").agg(F.sum("now").alias("all_now"), F.sum("before").alias("all_before")).where(
+        "all_now > 0 AND all_before > 0")
+    share, past = F.col("now") / F.col("all_now"), F.col("before") / F.col("all_before")
+    grown = both.join(whole, "decade").select(
+        "decade", "gram", share.alias("share"), past.alias("prev_share"), (share - past).alias("growth")).where("growth > 0")
+    rank = F.row_number().over(Window.partitionBy("decade").orderBy(F.desc("growth"), F.asc("gram")))
+    return grown.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "decade", F.col("rank").cast("int"), "gram", "share", "prev_share", "growth")
+
+
 def next_word_top(bigrams: DataFrame, k: int = 3) -> DataFrame:
     """For each first word, the ``k`` most frequent following words over all years."""
     totals = bigrams.where(F.col("gram2") != "").groupBy("gram1", "gram2").agg(_long_sum("match_count").alias("total"))
@@ -200,3 +224,17 @@ NEXT_WORD_TOP3_SQL = "WITH " + _BIGRAM_SQL + r""",
   r AS (SELECT *, row_number() OVER (PARTITION BY gram1 ORDER BY total DESC, gram2 ASC) AS rank FROM t)
 SELECT gram1, rank::INTEGER AS rank, gram2, total FROM r WHERE rank <= 3
 """
+
+RISING_WORDS_SQL = "WITH " + _GRAM_FIELDS_SQL.format(table="unigram_lines") + r""",
+  t AS (SELECT (floor(year / 10) * 10)::BIGINT AS decade, gram, sum(match_count) AS n FROM uni GROUP BY ALL),
+  d AS (SELECT decade, sum(n) AS n FROM t GROUP BY decade HAVING sum(n) > 0),
+  s AS (SELECT decade, gram, t.n / d.n AS share FROM t JOIN d USING (decade)),
+  growing AS (SELECT d.decade, coalesce(a.gram, b.gram) AS gram, coalesce(a.share, 0) AS share, coalesce(b.share, 0) AS prev_share
+        FROM d JOIN d AS e ON e.decade = d.decade - 10
+        JOIN (SELECT decade, gram FROM s UNION SELECT decade + 10, gram FROM s) AS k ON k.decade = d.decade
+        LEFT JOIN s AS a ON a.decade = d.decade AND a.gram = k.gram
+        LEFT JOIN s AS b ON b.decade = d.decade - 10 AND b.gram = k.gram),
+  r AS (SELECT *, share - prev_share AS growth, row_number() OVER (PARTITION BY decade
+               ORDER BY share - prev_share DESC, gram COLLATE "binary") AS rank FROM growing WHERE share > prev_share)
+SELECT decade, rank::INTEGER AS rank, gram, share, prev_share, growth FROM r WHERE rank <= 10
+"""

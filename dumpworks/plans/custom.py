@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from dumpworks import examples
 from dumpworks.functions.clock import utc_year
+from dumpworks.examples.word_lengths import word_lengths
 from dumpworks.operators import custom
-from dumpworks.operators.dumps import valid
+from dumpworks.operators.dumps import ingested, valid
+from dumpworks.plans.records import write_counts
+from dumpworks.plans.sinks import read_key_values, refuse_inside, write_key_values
+from dumpworks.plans.workspace import run_dir, stored
 from dumpworks.sources.tables import read_table
 
 EXCHANGE_COUNTER = os.path.join(os.path.dirname(examples.__file__), "exchange_line_counter.py")
@@ -44,3 +48,25 @@ def script_exchange_count(spark: SparkSession, folder: str, program: str = EXCHA
                           interpreter: str = "python3") -> DataFrame:
     """Pipe raw price lines through a program sent along with the job and sum what it prints."""
     return custom.script_aggregate(read_table(spark, folder, "price_lines"), program, interpreter)
+
+
+def user_job_report(spark: SparkSession, folder: str, logic: custom.RecordLogic = word_lengths,
+                    source: str = "unigram_lines", output: str | None = None) -> DataFrame:
+    """Run a user's function over the accepted records of a source and write ``key<TAB>value`` text.
+
+    ``logic`` takes one record and gives any number of pairs of a text key and a whole number. Returns the written
+    lines as rows of kind ``output``, and how many records were mapped and skipped and how many keys there are as
+    rows of kind ``counter``; the counters are also written to ``<output>.counts``.
+    """
+    output = output or run_dir(spark, "user-job")
+    refuse_inside(output, (folder,))
+    folded = stored(custom.fold_records(ingested(spark, folder, source), logic), "user-job-keys")
+    keys = F.col("accepted") & F.col("key").isNotNull()
+    write_key_values(folded.where(keys), output, "key", "value", (folder,))
+    write_counts(folded.agg(
+        F.sum(F.when(F.col("accepted"), F.col("records"))).alias("records_mapped"),
+        F.sum(F.when(~F.col("accepted"), F.col("records"))).alias("records_skipped"),
+        F.count_if(keys).alias("unique_keys")), output, (folder,))
+    rows = [read_key_values(spark, path).select(F.lit(kind).alias("kind"), "key", F.col("value").cast("long").alias("value"))
+            for kind, path in (("output", output), ("counter", f"{output}.counts"))]
+    return rows[0].unionByName(rows[1])

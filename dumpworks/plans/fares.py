@@ -48,3 +48,7 @@ def fare_percentiles_by_route_approx(spark: SparkSession, folder: str) -> DataFr
 
 def distinct_destinations_approx(spark: SparkSession, folder: str) -> DataFrame:
     return fr.distinct_destinations(valid(spark, folder, "fare_lines"))
+
+
+def fare_bargains(spark: SparkSession, folder: str, share: float = 0.5) -> DataFrame:
+    return fr.bargains(dedupe_fare_quotes(spark, folder), share)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dumpworks.functions.clock import local_date
 from dumpworks.operators import markets as mk
 from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS
 from dumpworks.plans import reports
+from dumpworks.plans.buckets import BucketTable
 from dumpworks.plans.records import landed, text_report
 from dumpworks.plans.sinks import refuse_inside
 from dumpworks.plans.tables import upsert
@@ -135,3 +137,32 @@ def traded_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 def dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
     return mk.dividend_yield(valid(spark, folder, "dividend_lines"), merged_prices(spark, folder))
 
+
+
+def price_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketTable:
+    """The stored price table at ``path``; a stock's whole history lies in one bucket."""
+    return BucketTable(spark, path, mk.PRICE_KEY, ["exchange", "symbol"], buckets)
+
+
+def price_table_upkeep(spark: SparkSession, folder: str, table: str | None = None, buckets: int = 64) -> DataFrame:
+    """Merge each day's deliveries into the price table at ``table``, in order, and log what each changed.
+
+    Buckets without new or changed prices keep their files. Rejected lines go to ``<table>.lines``, beside the
+    accepted ones. Merging the same deliveries again changes nothing more.
+    """
+    table = table or run_dir(spark, "price-table")
+    lines = landed(spark, folder, "price_lines", f"{table}.lines").withColumn("delivery_date", local_date("file_mtime"))
+    prices, log = price_table(spark, table, buckets), []
+    for day in sorted(r[0] for r in lines.select("delivery_date").distinct().collect()):
+        delivered = mk.merge_prices(lines.where(F.col("delivery_date") == F.lit(day))).select(*PRICE_COLUMNS)
+        log.append((day, *prices.merge(delivered).values()))
+    return spark.createDataFrame(log, "delivery_date date, inserted long, changed long, unchanged long")
+
+
+def stock_total_return(spark: SparkSession, folder: str) -> DataFrame:
+    """What holding each stock over its whole recorded history would have earned."""
+    return mk.total_return(merged_prices(spark, folder), valid(spark, folder, "dividend_lines"))
+
+
+def traded_value_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return mk.traded_value_subtotals(merged_prices(spark, folder))

@@ -86,3 +86,7 @@ def distinct_grams_by_year_approx(spark: SparkSession, folder: str) -> DataFrame
 
 def bigram_conditional_probability(spark: SparkSession, folder: str) -> DataFrame:
     return ng.conditional_probability(valid(spark, folder, "bigram_lines"), valid(spark, folder, "unigram_lines"))
+
+
+def rising_words_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    return ng.rising_words(valid(spark, folder, "unigram_lines"))

@@ -186,6 +186,38 @@ def cheapest_fares(spark: SparkSession, landing: str, result: str, quarantine: s
     return q1, q2
 
 
+def quotes_by_hour(spark: SparkSession, landing: str, result: str, late: str, quarantine: str, checkpoint: str,
+                   delay: str = "7 days", once: bool = True):
+    """Quotes per hour of observation; an hour closes ``delay`` after its end, and quotes that land later are set aside.
+
+    Whether a quote is late depends only on its own hour and on when its file landed, so no hour needs running
+    state, open or closed: each batch writes what it adds to its hours (see :func:`read_quotes_by_hour`), its late
+    quotes to ``late`` and rejected lines to ``quarantine``, and a replayed batch replaces its own folders.
+    """
+    ing = ingest_stream(spark, landing, "fare_lines")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("observed_ts") / 3_600_000_000) * 3600)
+    closes = F.col("hour_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {delay}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        quotes = accepted(batch).withColumn("hour_start", hour).withColumn("late", F.col("file_mtime") > closes)
+        part = f"batch={batch_id:09d}"
+        quotes.where("late").drop("late").write.mode("overwrite").parquet(f"{late}/{part}")
+        rejected(batch, "fare_lines").write.mode("overwrite").parquet(f"{quarantine}/{part}")
+        quotes.groupBy("hour_start").agg(
+            F.count_if(~F.col("late")).alias("quotes"), F.count_if("late").alias("late_quotes"),
+        ).write.mode("overwrite").parquet(f"{result}/{part}")
+        batch.unpersist()
+
+    return _run(ing.writeStream.foreachBatch(write), checkpoint, "quotes_by_hour", once)
+
+
+def read_quotes_by_hour(spark: SparkSession, result: str) -> DataFrame:
+    """``hour_start, quotes, late_quotes`` as of the last finished batch."""
+    return spark.read.parquet(result).groupBy("hour_start").agg(
+        F.sum("quotes").alias("quotes"), F.sum("late_quotes").alias("late_quotes"))
+
+
 FARE_KEY = [*ROUTE, "departure_day"]
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from dumpworks.operators import fares as fr
 from dumpworks.operators.dumps import valid
 from dumpworks.plans import fares
 
@@ -102,3 +103,26 @@ def test_price_changes_on_made_up_trips(spark):
     df = spark.createDataFrame(rows, "origin string, destination string, departure_ts timestamp, return_ts timestamp, price double, observed_ts timestamp")
     got = [(r["observed_ts"].day, r["prev_price"], r["price"], r["change"]) for r in price_changes(df).orderBy("observed_ts").collect()]
     assert got == [(3, 100.0, 90.0, -10.0), (5, 90.0, 80.0, -10.0)]
+
+
+def test_bargains_against_exact_medians(spark, sf01, quotes):
+    d = distinct(quotes)
+    d = d[(d["price"] > 0) & (d["price"] < math.inf)]
+    want = {}
+    for route, prices in d.groupby(["origin", "destination"])["price"]:
+        want[route] = sorted(prices)[(len(prices) + 1) // 2 - 1]
+    typical = pd.Series([want[r] for r in zip(d["origin"], d["destination"])], d.index)
+    got = fares.fare_bargains(spark, sf01).toPandas()
+    assert len(got) == (d["price"] <= 0.5 * typical).sum() > 0
+    assert all(want[o, t] == p for o, t, p in zip(got["origin"], got["destination"], got["typical_price"]))
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 20, 5])
+def test_typical_price_of_small_even_and_very_large_routes(spark, accuracy):
+    random = np.random.default_rng(accuracy)
+    routes = {"one": [5.0], "even": [1.0, 2.0, 3.0, 4.0], "odd": [9.0, 1.0, 4.0], "equal": [7.0] * 50, "two": [1.0] * 5 + [2.0] * 5,
+              "large": (random.lognormal(5, 2, 30_000).round(2) + 0.01).tolist(), "huge": [1e-300, 1e300, 1e299]}
+    frame = spark.createDataFrame([(r, "x", p) for r, prices in routes.items() for p in prices],
+                                  "origin string, destination string, price double").repartition(7)
+    got = {r.origin: r.typical_price for r in fr.typical_prices(frame, accuracy).collect()}
+    assert got == {r: sorted(prices)[(len(prices) + 1) // 2 - 1] for r, prices in routes.items()}

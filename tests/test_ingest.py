@@ -198,3 +198,18 @@ def test_every_source_row_is_accepted_or_rejected(spark, sf01):
         ok = ing.accepted(df).count()
         bad = ing.rejected(df, src).count()
         assert ok + bad == total, src
+
+
+def test_station_fields_at_any_depth(spark):
+    from dumpworks.sources.xml import frame_stations
+    from tests.conftest import files_frame
+
+    rest = "<lat>45.5</lat><long>-73.5</long><nbBikes>3</nbBikes><nbEmptyDocks>4</nbEmptyDocks><date>1293840000000</date>"
+    records = [f"<w><id>7</id></w><name>A</name>{rest}", f"<w a='1'><v><id>7</id></v><name>First</name></w><id>8</id><name>B</name>{rest}",
+               f"<id>7</id><name>A<b>B</b></name>{rest}", f"<w><id>7</id></v>{rest}", f"<id>7</id><idx>9</idx><lock/><name/>{rest}",
+               f"<w>text<name>C</name></w><id>7</id>{rest}"]
+    body = "<stations>" + "".join(f"<station>{r}</station>" for r in records) + "</stations>"
+    rows = ing.ingest_stations(frame_stations(files_frame(spark, {"f.xml": body}))).orderBy("ordinal").collect()
+    assert [(r["station_id"], r["name"], r["_error"]) for r in rows[:3]] == [(7, "A", None), (7, "First", None), (7, "AB", None)]
+    assert rows[3]["_error"] == "malformed xml"
+    assert [(r["station_id"], r["name"], r["_error"]) for r in rows[4:]] == [(7, None, None), (7, "C", None)]

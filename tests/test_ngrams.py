@@ -88,3 +88,10 @@ def test_conditional_probability_brute_force(spark, sf01, unigrams):
 def test_letter_signature_keeps_characters_outside_the_basic_plane(spark):
     rows = spark.createDataFrame([("b\U0001F601a",), ("\U0001F600",), ("",)], "w string")
     assert [r[0] for r in rows.select(ng.letter_signature("w")).collect()] == ["ab\U0001F601", "\U0001F600", ""]
+
+
+def test_rising_words_counts_missing_sides_as_zero(spark):
+    rows = [("old", 1801, 90), ("both", 1805, 10), ("both", 1810, 15), ("both", 1819, 15), ("new", 1811, 20), ("late", 1835, 5), ("Late", 1842, 5)]
+    frame = spark.createDataFrame(rows, "gram string, year int, match_count int")
+    got = [(r.decade, r["rank"], r.gram, round(r.growth, 9)) for r in ng.rising_words(frame).orderBy("decade", "rank").collect()]
+    assert got == [(1810, 1, "both", 0.5), (1810, 2, "new", 0.4), (1840, 1, "Late", 1.0)]

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -73,3 +74,15 @@ def test_station_counts_stream(spark, sf01, tmp_path):
         spark, landing, str(tmp_path / "n"), str(tmp_path / "rej"), str(tmp_path / "chk")))
     got = [tuple(r) for r in jobs.read_result(spark, str(tmp_path / "n")).collect()]
     assert got == [tuple(r) for r in stations.count_stations(spark, sf01).collect()]
+
+
+def test_quotes_by_hour_set_late_ones_aside(spark, sf001, tmp_path):
+    paths = [str(tmp_path / name) for name in ("hours", "late", "rejects", "chk")]
+    run_waves(spark, sf001, "fare_lines", tmp_path, lambda landing: jobs.quotes_by_hour(spark, landing, *paths))
+    quotes = valid(spark, sf001, "fare_lines").toPandas()
+    hour = quotes["observed_ts"].dt.floor("h")
+    late = quotes["file_mtime"] > hour + pd.Timedelta("1h") + pd.Timedelta("7D")
+    want = {(h, int((~part).sum()), int(part.sum())) for h, part in late.groupby(hour)}
+    got = [(pd.Timestamp(r.hour_start), r.quotes, r.late_quotes) for r in jobs.read_quotes_by_hour(spark, paths[0]).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert spark.read.parquet(paths[1]).count() == late.sum() > 0
