@@ -46,6 +46,10 @@ PRINTED = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 """Digits in each group of a card number as cards show it."""
 
 
+DOUBLED = str.maketrans("0123456789", "0246813579")
+"""Each digit doubled, and the digits of that added up."""
+
+
 class Permutation:
     """A keyed permutation of the numbers below ``size`` in which no number stays in place."""
 
@@ -81,39 +85,43 @@ class Permutation:
 
 def check_digit(digits: str) -> str:
     """The digit that makes a card number of these first digits valid."""
-    total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
+    total = sum(map(int, digits[-2::-2])) + sum(map(int, digits[::-2].translate(DOUBLED)))
     return str(-total % 10)
 
 
-def is_card(value: str) -> bool:
+def is_card(digits: str) -> bool:
     """Whether the digits have the check digit of a card number."""
-    digits = re.sub(r"\D", "", value)
     return check_digit(digits[:-1]) == digits[-1] and bool(digits.strip("0"))
 
 
-def card_spans(run: str) -> list[tuple[int, int]]:
-    """Where card numbers stand in a run of digit groups, which may hold dates, codes or order numbers too.
+def card_places(sizes: list[int]) -> dict[int, list[int]]:
+    """For each digit group of a run, after which groups a card number that begins there may end.
 
-    Unbroken numbers come first, then groups as printed on cards, then the whole run, then other
-    groups. Those have three digits or more each, as any list of small numbers would hold a card otherwise.
+    Only the groups' sizes decide. Unbroken numbers and groups as printed on cards come first. Elsewhere the first
+    few groups that have enough digits may be a card, of three digits or more each, as any list of small numbers
+    would hold a card otherwise; and so may the whole run.
     """
-    groups = [match.span() for match in re.finditer(r"\d+", run)]
-    options = []
-    for first, (start, _) in enumerate(groups):
-        sizes: tuple[int, ...] = ()
-        for left, end in groups[first:]:
-            sizes += (end - left,)
-            if sum(sizes) >= CARD_DIGITS.stop:
-                break
-            if sum(sizes) in CARD_DIGITS:
-                rank = 0 if len(sizes) == 1 else 1 if sizes in PRINTED else 2 if end - start == len(run) else 3
-                if rank < 3 or min(sizes) > 2:
-                    options.append((rank, -sum(sizes) if rank == 3 else 0, start, end))
-    found: list[tuple[int, int]] = []
-    for _, _, start, end in sorted(options):
-        if all(end <= a or b <= start for a, b in found) and is_card(run[start:end]):
-            found.append((start, end))
-    return sorted(found)
+    places: dict[int, list[int]] = {}
+    taken = [size in CARD_DIGITS for size in sizes]
+    for first, size in enumerate(sizes):
+        if taken[first]:
+            places[first] = [first + 1]
+    for first in range(len(sizes)):
+        for form in PRINTED:
+            if tuple(sizes[first:first + len(form)]) == form:
+                places.setdefault(first, []).append(first + len(form))
+                taken[first:first + len(form)] = [True] * len(form)
+    whole = not places and sum(sizes) in CARD_DIGITS
+    for first in range(len(sizes)):
+        end, digits = first, 0
+        while end < len(sizes) and not taken[end] and sizes[end] > 2 and digits < CARD_DIGITS.start:
+            digits += sizes[end]
+            end += 1
+        if digits in CARD_DIGITS:
+            places.setdefault(first, []).append(end)
+    if whole:
+        places.setdefault(0, []).append(len(sizes))
+    return places
 
 
 class Pseudonyms:
@@ -183,20 +191,43 @@ class Pseudonyms:
             if form != "%m/%d/%Y" or found.day > 12:
                 return found.strftime(form)
 
-    def card(self, value: str) -> str:
-        body = self.characters("card", re.sub(r"\D", "", value)[:-1])
-        new = iter(body + check_digit(body))
-        return "".join(next(new) if c.isdigit() else c for c in value)
+    def card(self, digits: str) -> str:
+        body = self.characters("card", digits[:-1])
+        return body + check_digit(body)
 
     def cards(self, run: str) -> tuple[str, int]:
-        """The run with all card numbers replaced, and how many there were."""
-        spans = card_spans(run)
-        while spans:
-            for start, end in spans:
-                run = run[:start] + self.card(run[start:end]) + run[end:]
-            if card_spans(run) == spans:  # else the pseudonyms couldn't be told from their neighbours and turned back
-                break
-        return run, len(spans)
+        """The run with all card numbers replaced, and how many there were.
+
+        Cards are taken from left to right. With its pseudonym a card must still be the first one found there, or the
+        result couldn't be turned back. If digits before it would now form a card with its first ones, the
+        pseudonym's own pseudonym is tried, and so on; turning back walks the same way.
+        """
+        groups = re.findall(r"\d+", run)
+        places = card_places([len(group) for group in groups])
+
+        def first_card(start: int, stop: int) -> tuple[int, int] | None:
+            for first in range(start, stop):
+                for end in places.get(first, ()):
+                    if is_card("".join(groups[first:end])):
+                        return first, end
+            return None
+
+        free = count = at = 0
+        while at < len(groups):
+            found = first_card(at, at + 1)
+            at += 1
+            if found:
+                first, end = found
+                near = max(free, first - CARD_DIGITS.stop)  # a card has no more groups than digits
+                while True:
+                    digits = iter(self.card("".join(groups[first:end])))
+                    groups[first:end] = ["".join(next(digits) for _ in group) for group in groups[first:end]]
+                    if first_card(near, first + 1) == found:
+                        break
+                free = at = end
+                count += 1
+        new = iter("".join(groups))
+        return "".join(next(new) if c.isdigit() else c for c in run) if count else run, count
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with all valid values replaced, and how many there were."""

@@ -7,10 +7,12 @@ around the same 32 bytes, and the dictionary of distinct phrases settles nearly
 
 * a phrase that occurs twice consists of repeated strings only;
 * a phrase whose trigger occurs nowhere else holds none;
-* only phrases that share a trigger and differ are compared string by string.
+* only phrases that share a trigger and differ are compared, by a suffix array of these dictionary
+  entries: strings that are equal for 200 bytes are neighbours in it.
 
 Phrases are counted, not grouped, so a passage that stands in a third of all documents
-costs one partial count per task.
+costs one partial count per task. Long documents are parsed and cut in pieces, so the memory
+a task needs doesn't grow with them, apart from the text itself.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dumpworks.llm.words import Texts, repeated, text_chunks
+from dumpworks.llm.words import Texts, text_chunks, text_pieces
 from dumpworks.plans.workspace import stored
 
 LENGTH = 200
@@ -32,9 +34,12 @@ TRIGGER = 32
 GROUP_PHRASES = 8_000
 """Phrases compared in one task, about; the strings of a trigger with more distinct phrases are compared as rows."""
 
-PARSE_BYTES = 1 << 20
+PARSE_BYTES = 1 << 18
 """Text parsed at a time: parsing takes about 150 bytes of memory for each byte."""
 
+CUT_PHRASES = 4_000
+"""Phrases whose text is handed on at a time."""
+
 _PLACE = np.uint64(28)
 _KEY = "doc_id long, text_hash long"
 
@@ -42,7 +47,7 @@ _KEY = "doc_id long, text_hash long"
 def parse_phrases(texts: Texts) -> dict[str, np.ndarray]:
     """Document, first and last start, trigger and content hash of every phrase.
 
-    ``start`` and ``end`` count from the start of the document; the phrase's text ends ``LENGTH`` bytes after ``end``.
+    ``start`` and ``end`` count from the start of the document or piece; the phrase's text ends ``LENGTH`` bytes after ``end``.
     """
     size, reach = len(texts.data), LENGTH - TRIGGER + 1
     sums = texts.prefix_hashes()
@@ -70,12 +75,13 @@ def parse_phrases(texts: Texts) -> dict[str, np.ndarray]:
 def corpus_phrases(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, start, end, trigger, phrase`` for all texts of 200 bytes or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
+        # A phrase at the edge of two pieces is cut in two that share a trigger, so they are compared like any others.
+        for batch, texts, first in text_pieces(batches, LENGTH - 1, PARSE_BYTES):
             found = parse_phrases(texts)
             rows = pa.array(found["doc"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found["start"], pa.int32()),
-                 pa.array(found["end"], pa.int32()), pa.array(found["trigger"].view(np.int64)),
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found["start"] + first, pa.int32()),
+                 pa.array(found["end"] + first, pa.int32()), pa.array(found["trigger"].view(np.int64)),
                  pa.array(found["phrase"].view(np.int64))],
                 names=["doc_id", "text_hash", "start", "end", "trigger", "phrase"])
     return docs.mapInArrow(run, f"{_KEY}, start int, end int, trigger long, phrase long")
@@ -117,15 +123,16 @@ def phrase_texts(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "end", "trigger", "crowded")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches):
-            found = batch.column("found")
-            rows, each = pc.list_parent_indices(found), found.flatten()
-            start, end = (each.field(i).to_numpy() for i in (0, 1))
-            base, data = texts.bounds[rows.to_numpy()], texts.data.tobytes()
-            pieces = [data[s:e] for s, e in zip((base + start).tolist(), (base + end + LENGTH).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), each.field(0), each.field(2), each.field(3),
-                 pa.array(pieces, pa.binary())], names=["doc_id", "text_hash", "start", "trigger", "crowded", "text"])
+        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
+            rows, each, data = pc.list_parent_indices(batch.column("found")), batch.column("found").flatten(), memoryview(texts.data)
+            for first in range(0, len(rows), CUT_PHRASES):
+                row, some = rows.slice(first, CUT_PHRASES), each.slice(first, CUT_PHRASES)
+                base = texts.bounds[row.to_numpy()]
+                start, end = base + some.field(0).to_numpy(), base + some.field(1).to_numpy() + LENGTH
+                pieces = [data[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), batch.column(1).take(row), some.field(0), some.field(2), some.field(3),
+                     pa.array(pieces, pa.binary())], names=["doc_id", "text_hash", "start", "trigger", "crowded", "text"])
 
     return _with_lists(docs, lists, "inner").select("doc_id", "text_hash", "text", "found").mapInArrow(
         cut, f"{_KEY}, start int, trigger long, crowded boolean, text binary")
@@ -140,6 +147,28 @@ def phrase_strings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return phrase, offset, texts.span_hashes(texts.prefix_hashes(), start, start + LENGTH)
 
 
+def repeated_strings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Phrase and offset of every 200-byte string that occurs more than once in some phrases' texts.
+
+    All suffixes of the texts are ranked by their first 8, 16, 32, ... and at last 200 bytes, each time from the
+    ranks of two shorter strings. Strings of equal rank are equal, byte by byte.
+    """
+    lengths = np.diff(texts.bounds) - LENGTH + 1
+    phrase = np.repeat(np.arange(len(texts)), lengths)
+    offset = np.arange(len(phrase)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    data = np.concatenate((texts.data, np.zeros(LENGTH, np.uint8)))
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
+    rank = np.unique(np.ascontiguousarray(words).view(np.uint64).ravel(), return_inverse=True)[1]
+    size = 8
+    while size < LENGTH:
+        step = min(size, LENGTH - size)
+        pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
+        rank, size = np.unique(pairs, return_inverse=True)[1], size + step
+    rank = rank[texts.bounds[phrase] + offset]
+    same = np.bincount(rank)[rank] > 1
+    return phrase[same], offset[same]
+
+
 def _spans(table: pa.Table | pa.RecordBatch, phrase: np.ndarray, offset: np.ndarray) -> dict[str, pa.Array]:
     """Runs of neighbouring string starts, as first and last start in the document."""
     new = np.concatenate(([True], (phrase[1:] != phrase[:-1]) | (offset[1:] != offset[:-1] + 1)))[:len(phrase)]
@@ -156,9 +185,7 @@ def compare_phrases(phrases: DataFrame, groups: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         batch = table.combine_chunks().to_batches()[0]
         _, texts = next(text_chunks([batch], limit=1 << 40))
-        phrase, offset, keys = phrase_strings(texts)
-        same = repeated(keys)
-        return pa.table(_spans(batch, phrase[same], offset[same]))
+        return pa.table(_spans(batch, *repeated_strings(texts)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
@@ -177,11 +204,25 @@ def compare_phrases(phrases: DataFrame, groups: int) -> DataFrame:
     return few.unionByName(many)
 
 
-def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES) -> DataFrame:
+def merged_spans(found: pa.StructArray | None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of the stretches that the strings starting in the found spans cover."""
+    if found is None or not len(found):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start, end = (found.field(i).to_numpy().astype(np.int64) for i in (0, 1))
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order] + LENGTH)
+    first = np.flatnonzero(np.concatenate(([True], start[1:] > end[:-1])))
+    return start[first], end[np.append(first[1:], len(start)) - 1]
+
+
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+
+
+def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES, texts: bool = True) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row.
 
-    ``kept`` is what is left of the text's UTF-8 bytes, which may begin or end inside a character. A NULL
-    text counts as empty, and texts under 200 bytes lose nothing. Repeated rows repeat each other.
+    ``kept`` is what is left of the text's UTF-8 bytes, which may begin or end inside a character; without ``texts``
+    it is left out. A NULL text counts as empty, and texts under 200 bytes lose nothing. Repeated rows repeat each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     whole, opened = classify_phrases(corpus_phrases(docs), group_phrases)
@@ -190,28 +231,25 @@ def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES) -> DataF
         F.collect_list(F.struct("start", "end")).alias("found"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, piece in text_chunks(batches):
             out = []
-            for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
-                data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                gone = np.zeros(len(data) + 1, np.int64)
-                if found.is_valid:
-                    np.add.at(gone, found.values.field(0).to_numpy(), 1)
-                    np.subtract.at(gone, found.values.field(1).to_numpy() + LENGTH, 1)
-                gone = np.cumsum(gone)[:-1] > 0
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                starts = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((len(data), len(data) - len(kept), starts, hashlib.sha256(kept).hexdigest(), kept))
+            for i, found in enumerate(batch.column("found")):
+                data = memoryview(piece.data[piece.bounds[i]:piece.bounds[i + 1]])
+                first, last = merged_spans(found.values if found.is_valid else None)
+                kept = [data[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(data)], strict=True)]
+                digest = hashlib.sha256()
+                for part in kept:
+                    digest.update(part)
+                row = (len(data), int((last - first).sum()), len(first), digest.hexdigest())
+                out.append((*row, b"".join(kept)) if texts else row)
+            names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
             columns = [pa.array(column) for column in zip(*out, strict=True)]
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *columns],
-                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *names[:len(columns)]])
 
     return _with_lists(docs, lists, "left").select("doc_id", "text", "found").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        remove, RESULT + ", kept binary" * texts)
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What repeats in the folder's ``documents`` table, and a digest of what is left of each text."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).drop("kept")
+    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"), texts=False)

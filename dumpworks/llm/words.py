@@ -138,3 +138,19 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     flags = np.zeros(len(keys), bool)
     flags[order] = same | np.concatenate((same[1:], [False]))
     return flags
+
+
+def text_pieces(batches: Iterable[pa.RecordBatch], overlap: int, limit: int = CHUNK_BYTES,
+                column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts, int]]:
+    """Like ``text_chunks``, but a longer document comes in pieces too, each with the place where it starts.
+
+    Neighbouring pieces share ``overlap`` bytes, so that every longer string by one lies whole in exactly one piece.
+    """
+    for batch, texts in text_chunks(batches, column, limit):
+        size = len(texts.data)
+        if size <= limit + overlap:
+            yield batch, texts, 0
+            continue
+        for first in range(0, size - overlap, limit):  # only a single document is longer than the limit
+            piece = texts.data[first:first + limit + overlap]
+            yield batch, Texts(piece, np.array([0, len(piece)])), first

@@ -106,6 +106,19 @@ def test_bytes_of_repeated_strings_are_removed_exactly(frame):
             assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats_in_long_documents_are_found_across_pieces(frame, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PARSE_BYTES", 700)  # sent to the tasks with the parser
+    rng = random.Random(14)
+    shared = " ".join(words(rng, 400))
+    texts = [" ".join(words(rng, 900)) + shared + "é" * 150, shared[100:900] + "x" + shared[901:] + " ".join(words(rng, 300))]
+    data = [t.encode() for t in texts]
+    count = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
+    for row in repeated_text.remove_repeats(frame(texts)).collect():
+        d = data[row.doc_id - 1]
+        gone = {k for i in range(len(d) - 199) if count[d[i:i + 200]] > 1 for k in range(i, i + 200)}
+        assert bytes(row.kept) == bytes(c for i, c in enumerate(d) if i not in gone) and row.n_removed == len(gone) > 500
+
+
 def test_language_model_beats_an_untrained_one_on_ordered_text(frame):
     rng = random.Random(5)
     docs = frame([" ".join("the cat sat on a mat".split() * rng.randint(2000, 3000)) for _ in range(60)])
@@ -222,6 +235,25 @@ def test_cards_beside_other_numbers_are_replaced(frame):
     assert [r.text for r in back.orderBy("doc_id").collect()] == texts + other
 
 
+def test_check_digits():
+    def slow(digits):
+        return str(-sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10)
+    rng = random.Random(8)
+    for _ in range(300):
+        digits = "".join(rng.choices("0123456789", k=rng.randint(1, 20)))
+        assert pseudonyms.check_digit(digits) == slow(digits)
+
+
+def test_long_tables_of_numbers_turn_back_quickly():
+    rng = random.Random(9)
+    names, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", -1)
+    for low, high in ((4, 4), (3, 5), (1, 19), (12, 16), (2, 8)):  # made-up numbers, a megabyte in all
+        table = " ".join("".join(rng.choices("0123456789", k=rng.randint(low, high))) for _ in range(200_000 // high))
+        new, count = names.replace(table)
+        assert count > 100 and [len(group) for group in new.split()] == [len(group) for group in table.split()]
+        assert back.replace(new) == (table, count)
+
+
 def test_sources_come_to_their_targets(frame):
     rng = random.Random(10)
     docs = None
