@@ -31,7 +31,7 @@ from dumpworks.plans.workspace import stored
 
 LENGTH = 200
 TRIGGER = 32
-GROUP_PHRASES = 8_000
+GROUP_PHRASES = 1_500
 """Phrases compared in one task, about; the strings of a trigger with more distinct phrases are compared as rows."""
 
 PARSE_BYTES = 1 << 18
