@@ -28,10 +28,10 @@ LEVELS = len(GROUPS) + 1
 MOST = 9
 """Counts above this are taken as this, which never parts near words."""
 
-TASK_WORDS = 50_000
+TASK_WORDS = 15_000
 """Words of one branch of the trie that a task takes, if more levels can part them."""
 
-STATES = 1 << 18
+STATES = 1 << 16
 """Steps down the trie taken at a time."""
 
 SHORT = 32
@@ -65,10 +65,14 @@ def words_with_slips(docs: DataFrame, least_length: int = LEAST_LENGTH, slip: in
 
 def letter_counts(words: list[str]) -> np.ndarray:
     """How many letters of each group every word has, one row a word."""
-    data = np.frombuffer("".join(words).encode("latin-1"), np.uint8)
-    row = np.repeat(np.arange(len(words)), [len(word) for word in words])
-    counts = np.bincount(row * LEVELS + _GROUP_OF[data], minlength=len(words) * LEVELS)
-    return np.minimum(counts, MOST).reshape(-1, LEVELS).astype(np.int8)
+    out = np.empty((len(words), LEVELS), np.int8)
+    for first in range(0, len(words), 10_000):
+        some = words[first:first + 10_000]
+        data = np.frombuffer("".join(some).encode("latin-1"), np.uint8)
+        row = np.repeat(np.arange(len(some)), [len(word) for word in some])
+        counts = np.bincount(row * LEVELS + _GROUP_OF[data], minlength=len(some) * LEVELS)
+        out[first:first + len(some)] = np.minimum(counts, MOST).reshape(-1, LEVELS)
+    return out
 
 
 def reachable(prefix: tuple[int, ...]) -> list[tuple[int, ...]]:
