@@ -117,25 +117,19 @@ def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return docs.join(lists, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), how)
 
 
-def phrase_texts(docs: DataFrame, open_phrases: DataFrame) -> DataFrame:
-    """The open phrases with their text."""
-    lists = open_phrases.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "end", "trigger", "crowded")).alias("found"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
-            rows, each, data = pc.list_parent_indices(batch.column("found")), batch.column("found").flatten(), memoryview(texts.data)
-            for first in range(0, len(rows), CUT_PHRASES):
-                row, some = rows.slice(first, CUT_PHRASES), each.slice(first, CUT_PHRASES)
-                base = texts.bounds[row.to_numpy()]
-                start, end = base + some.field(0).to_numpy(), base + some.field(1).to_numpy() + LENGTH
-                pieces = [data[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), batch.column(1).take(row), some.field(0), some.field(2), some.field(3),
-                     pa.array(pieces, pa.binary())], names=["doc_id", "text_hash", "start", "trigger", "crowded", "text"])
-
-    return _with_lists(docs, lists, "inner").select("doc_id", "text_hash", "text", "found").mapInArrow(
-        cut, f"{_KEY}, start int, trigger long, crowded boolean, text binary")
+def phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases listed in ``found`` with their text, for documents ``doc_id, text_hash, text, found``."""
+    for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
+        rows, each, data = pc.list_parent_indices(batch.column("found")), batch.column("found").flatten(), memoryview(texts.data)
+        for first in range(0, len(rows), CUT_PHRASES):
+            row, some = rows.slice(first, CUT_PHRASES), each.slice(first, CUT_PHRASES)
+            base = texts.bounds[row.to_numpy()]
+            start, end = base + some.field(0).to_numpy(), base + some.field(1).to_numpy() + LENGTH
+            pieces = [data[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(row), batch.column(1).take(row), some.field(0), some.field(2), pa.array(pieces, pa.binary())],
+                names=["doc_id", "text_hash", "start", "trigger", "text"])
+        pa.default_memory_pool().release_unused()
 
 
 def phrase_strings(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,15 +174,19 @@ def _spans(table: pa.Table | pa.RecordBatch, phrase: np.ndarray, offset: np.ndar
             "start": pa.array(base + offset[first], pa.int32()), "end": pa.array(base + offset[last], pa.int32())}
 
 
-def compare_phrases(phrases: DataFrame, groups: int) -> DataFrame:
+def compare_phrases(docs: DataFrame, phrases: DataFrame, group_phrases: int) -> DataFrame:
     """``doc_id, text_hash, start, end``: the runs of strings that the open phrases share."""
+    def with_phrases(some: DataFrame) -> DataFrame:
+        lists = some.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end", "trigger")).alias("found"))
+        return _with_lists(docs, lists, "inner").select("doc_id", "text_hash", "text", "found")
+
     def compare(table: pa.Table) -> pa.Table:
         batch = table.combine_chunks().to_batches()[0]
         _, texts = next(text_chunks([batch], limit=1 << 40))
         return pa.table(_spans(batch, *repeated_strings(texts)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
+        for batch, texts in text_chunks(phrase_texts(batches), limit=PARSE_BYTES):
             phrase, offset, keys = phrase_strings(texts)
             rows, start = pa.array(phrase), batch.column("start").to_numpy()[phrase] + offset
             yield pa.RecordBatch.from_arrays(
@@ -196,9 +194,11 @@ def compare_phrases(phrases: DataFrame, groups: int) -> DataFrame:
                  pa.array(start, pa.int32()), pa.array(keys.view(np.int64))],
                 names=["doc_id", "text_hash", "start", "string"])
 
-    group = F.pmod(F.xxhash64("trigger"), F.lit(groups))
-    few = phrases.filter("not crowded").groupBy(group).applyInArrow(compare, f"{_KEY}, start int, end int")
-    strings = phrases.filter("crowded").mapInArrow(spell, f"{_KEY}, start int, string long")
+    group = F.pmod(F.xxhash64("trigger"), F.lit(phrases.count() // group_phrases + 1))
+    few = with_phrases(phrases.filter("not crowded")).mapInArrow(
+        phrase_texts, f"{_KEY}, start int, trigger long, text binary").groupBy(group).applyInArrow(
+        compare, f"{_KEY}, start int, end int")
+    strings = with_phrases(phrases.filter("crowded")).mapInArrow(spell, f"{_KEY}, start int, string long")
     twice = strings.groupBy("string").count().filter("count > 1").select("string")
     many = strings.join(twice, "string").select("doc_id", "text_hash", "start", F.col("start").alias("end"))
     return few.unionByName(many)
@@ -226,7 +226,7 @@ def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES, texts: b
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     whole, opened = classify_phrases(corpus_phrases(docs), group_phrases)
-    spans = compare_phrases(phrase_texts(docs, opened), opened.count() // group_phrases + 1)
+    spans = compare_phrases(docs, opened, group_phrases)
     lists = whole.unionByName(spans).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "end")).alias("found"))
 
