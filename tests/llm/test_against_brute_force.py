@@ -88,6 +88,28 @@ def test_short_repeated_passages_go_whole(frame):
     assert [r.text for r in rows] == wanted
 
 
+def test_every_removed_passage_can_still_be_read(frame):
+    rows = line_dedup.remove_repeated_passages(frame(["A\nB", "A\nB\nC\nD", "x\nB\nC\ny"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["A\nB", "B\nC\nD", "x\ny"]
+    rows = line_dedup.remove_repeated_passages(frame(["A\nB", "B\nC", "A\nB\nC", "A\nB\nC\nz"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows][:2] == ["A\nB", "B\nC"] and "C" not in rows[3].text
+    rng = random.Random(12)
+    passages = [[f"{i} {j}" for j in range(rng.randint(2, 12))] for i in range(12)]
+    texts = []
+    for i in range(60):
+        lines = [f"own {i} 0"]
+        for k in range(rng.randint(1, 3)):
+            passage = rng.choice(passages)
+            first = rng.randint(0, len(passage) - 2)
+            lines += passage[first:rng.randint(first + 2, len(passage))] + [f"own {i} {k + 1}"] * rng.randint(0, 1)
+        texts.append("\n".join(lines))
+    left = [r.text.split("\n") for r in line_dedup.remove_repeated_passages(frame(texts)).orderBy("doc_id").collect()]
+    pairs = Counter(pair for text in texts for pair in zip(text.split("\n"), text.split("\n")[1:]))
+    there = {pair for lines in left for pair in zip(lines, lines[1:])}
+    assert {pair for pair, n in pairs.items() if n > 1} <= there
+    assert sum(map(len, left)) < 0.6 * sum(text.count("\n") + 1 for text in texts)
+
+
 def test_bytes_of_repeated_strings_are_removed_exactly(frame):
     rng = random.Random(4)
     shared = " ".join(words(rng, 90))
