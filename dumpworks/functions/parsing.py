@@ -165,9 +165,37 @@ def usd(c: Column | str) -> Column:
     )
 
 
+def _rounded_text(x: Column, text: Column, drop: int) -> Column:
+    """Java's text of a double with ``drop`` digits less, rounded; NULL unless that reads back as the same double."""
+    form = r"\A-?([0-9]+)\.([0-9]+)(?:E(-?[0-9]+))?\z"
+    whole, fraction = (F.regexp_extract(text, form, i) for i in (1, 2))
+    power = F.coalesce(F.regexp_extract(text, form, 3).try_cast("int"), F.lit(0))
+    digits = F.concat(whole, fraction).try_cast("long")
+    rounded = F.floor((digits + 5 * 10 ** (drop - 1)) / F.lit(10**drop).cast("decimal(5,0)")).cast("string")
+    lowest = power - F.length(fraction) + drop  # power of ten of the last digit
+    same = F.concat(rounded, F.lit("E"), lowest.cast("string")).try_cast("double") == F.abs(x)
+    first = lowest + F.length(rounded) - 1  # power of ten of the first digit
+    short = F.regexp_replace(rounded, r"(?<=.)0+\z", "")
+    size = first + 1
+    plain = F.when(first < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -first - 1), short)).otherwise(F.concat(
+        F.rpad(F.substr(short, F.lit(1), size), size, F.lit("0")), F.lit("."),
+        F.when(F.length(short) > size, F.substr(short, size + 1)).otherwise("0")))
+    rest = F.substr(short, F.lit(2))
+    scientific = F.concat(F.substr(short, F.lit(1), F.lit(1)), F.lit("."), F.when(rest == "", "0").otherwise(rest),
+                          F.lit("E"), first.cast("string"))
+    sign = F.when(x < 0, "-").otherwise("")
+    return F.when(same, F.concat(sign, F.when(first.between(-3, 6), plain).otherwise(scientific)))
+
+
 def double_text(c: Column | str) -> Column:
-    """Shortest round-trip text of a double, Java style (``1.0E7``, ``0.125``, ``NaN``)."""
-    return col(c).cast("string")
+    """Shortest text that reads back as the same double, Java style (``1.0E7``, ``0.125``, ``NaN``).
+
+    Java 17 prints up to three digits too many for some doubles, as in ``1.9999999999999998E23``; long texts
+    are therefore tried with fewer digits.
+    """
+    x = col(c)
+    text = x.cast("string")
+    return F.when(F.length(text) > 16, F.coalesce(*[_rounded_text(x, text, drop) for drop in (3, 2, 1)], text)).otherwise(text)
 
 
 def xml_escape(c: Column | str) -> Column:

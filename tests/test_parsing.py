@@ -77,3 +77,25 @@ def test_times_do_not_follow_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == 1312380306
+
+
+def test_doubles_print_as_the_shortest_text_that_reads_back(spark):
+    import math
+    import random
+    import struct
+    from decimal import Decimal
+
+    rng = random.Random(3)
+    values = [2e23, -2e23, 8.41e21, 2.0e-3, 1e7, 1e-3, 9999999.999999998, 0.1 + 0.2, 123456.78900000002, 0.0, -0.0, 1e22, 1.7976931348623157e308]
+    values += [struct.unpack("d", rng.randbytes(8))[0] for _ in range(20_000)] + [rng.uniform(-1e6, 1e6) for _ in range(5_000)]
+    values += [float(f"{rng.randint(1, 99)}e{rng.randint(-300, 300)}") for _ in range(5_000)]
+    values = [v for v in values if math.isfinite(v) and not 0 < abs(v) < 1e-300] + [math.inf, math.nan]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", P.double_text("x").alias("t")).collect()
+    for x, text in rows:
+        if not math.isfinite(x):
+            assert text in ("Infinity", "NaN")
+            continue
+        assert float(text) == x and ("E" in text) == (x != 0 and not 1e-3 <= abs(x) < 1e7), (x, text)
+        def size(t):
+            return len(Decimal(t).normalize().as_tuple().digits)
+        assert size(text) == size(repr(x)), (repr(x), text)
