@@ -195,7 +195,9 @@ def double_text(c: Column | str) -> Column:
     """
     x = col(c)
     text = x.cast("string")
-    return F.when(F.length(text) > 16, F.coalesce(*[_rounded_text(x, text, drop) for drop in (3, 2, 1)], text)).otherwise(text)
+    # Inside an array function the long expression stays out of the generated code, which it would make too large.
+    shorter = F.transform(F.array(text), lambda t: F.coalesce(*[_rounded_text(x, t, drop) for drop in (3, 2, 1)], t))
+    return F.when(F.length(text) > 16, F.get(shorter, F.lit(0))).otherwise(text)
 
 
 def xml_escape(c: Column | str) -> Column:
