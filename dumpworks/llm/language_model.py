@@ -5,9 +5,9 @@ it, with the word itself hidden. A document's score is the sum of the log-probab
 that it gives to the document's own words. The network learns from every word of the
 corpus: each task trains on its documents with numpy, and Spark averages the weights.
 
-The most frequent words are classes of their own. The others share a class with all words
-of their length, and a table of how often each word occurs in the corpus gives their
-probability within it.
+The most frequent words are classes of their own. The others are dealt into classes by
+their hash, so their neighbours tell something about them too, and a table of how often each
+word occurs in the corpus gives their probability within a class.
 """
 
 from __future__ import annotations
@@ -24,11 +24,14 @@ from dumpworks.plans.workspace import stored
 
 GROUPS = 16
 CLASSES = GROUPS * GROUPS
-LENGTH_CLASSES = 32
-"""Words outside the most frequent ones are told apart by their length, up to so many bytes."""
+RARE_CLASSES = 128
+"""Classes that the words outside the most frequent ones are dealt into."""
 
 COMMON_WORDS = 1 << 16
-"""Counts of so many words go to every task; those of all others are joined."""
+"""Counts of so many words, at most, go to every task; those of all others are joined."""
+
+LEVELS = 8
+"""Steps in which words are ranked by count, for each doubling of it."""
 
 OFFSETS = (-2, -1, 1, 2)
 WIDTH = 16
@@ -41,29 +44,47 @@ SHAPES = {"context": (len(OFFSETS), CLASSES + 1, WIDTH), "bias": (WIDTH,), "grou
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, length, n``: hash, length class and number of occurrences of every word of the corpus."""
+    """``word, n``: hash and number of occurrences of every word of the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches, limit=4 << 20):
             words = Words(texts, texts.prefix_hashes(fold_case=True))
-            keys, first, counts = np.unique(words.hash, return_index=True, return_counts=True)
-            length = np.minimum((words.end - words.start)[first], LENGTH_CLASSES) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(length), pa.array(counts)],
-                                             names=["word", "length", "n"])
+            keys, counts = np.unique(words.hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "word long, length long, n long")
-    return stored(rows.groupBy("word").agg(F.min("length").alias("length"), F.sum("n").alias("n")), "word-counts")
+    rows = docs.select("text").mapInArrow(run, "word long, n long")
+    return stored(rows.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
 def frequent_words(counts: DataFrame) -> np.ndarray:
     """Hashes of the most frequent words of the whole corpus, most frequent first."""
-    top = counts.orderBy(F.desc("n"), "word").limit(CLASSES - LENGTH_CLASSES).collect()
+    top = counts.orderBy(F.desc("n"), "word").limit(CLASSES - RARE_CLASSES).collect()
     return np.array([row.word for row in top], np.int64).view(np.uint64)
 
 
+def common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the commonest words, ``COMMON_WORDS`` at most.
+
+    A histogram of the counts shows from which level on they are few enough, so no other word reaches the driver.
+    """
+    level = F.floor(F.log2("n") * LEVELS)
+    words, least = 0, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        words += row["count"]
+        if words > COMMON_WORDS:
+            break
+        least = row.level
+    if least is None:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    common = counts.filter(level >= least).select("word", "n").toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], common["n"].to_numpy(np.int64)[order]
+
+
 def word_classes(texts: Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document and class of every word, the classes around it (``CLASSES`` outside the document), and its hash."""
     words = Words(texts, texts.prefix_hashes(fold_case=True))
-    classes = len(frequent) + np.minimum(words.end - words.start, LENGTH_CLASSES) - 1
+    classes = len(frequent) + (words.hash % np.uint64(RARE_CLASSES)).astype(np.int64)
     if len(frequent):
         order = np.argsort(frequent)
         at = np.minimum(np.searchsorted(frequent[order], words.hash), len(frequent) - 1)
@@ -185,18 +206,17 @@ def train_network(docs: DataFrame, frequent: np.ndarray) -> WindowNetwork:
 def score_documents(docs: DataFrame, counts: DataFrame, frequent: np.ndarray, network: WindowNetwork) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` for every row.
 
-    Within its length class, a word that occurs ``n`` times in the corpus has a share of ``n + 1``, and
+    Within its class, a rare word that occurs ``n`` times in the corpus has a share of ``n + 1``, and
     all words that the corpus lacks have a share of 1 together. A NULL or empty text has no words,
     log-likelihood 0 and a NULL ``per_word``. Repeated rows score alike.
     """
     others = counts.filter(~F.col("word").isin(frequent.view(np.int64).tolist()))
-    shares = np.ones(LENGTH_CLASSES)
-    for row in others.groupBy("length").agg(F.sum(F.col("n") + 1).alias("n")).collect():
-        shares[row.length] += row.n
-    common = others.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word", "n").toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, gains = hashes[order], np.log1p(common["n"].to_numpy(float)[order])
+    shares = np.ones(RARE_CLASSES)
+    rare_class = F.col("word").bitwiseAND(RARE_CLASSES - 1)  # a power of two, so this is the remainder
+    for row in others.groupBy(rare_class.alias("rare_class")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        shares[row.rare_class] += row.n
+    hashes, times = common_words(others)
+    gains = np.log1p(times)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):

@@ -18,12 +18,29 @@ from dumpworks.llm import (
     similar_documents,
     token_counts,
 )
+from dumpworks.llm.words import Texts
 
 
 def words(rng, n):
     return ["".join(rng.choice("abcdefghé") for _ in range(rng.randint(1, 7))) for _ in range(n)]
 
 
+def class_and_hash(word, frequent):
+    data = np.frombuffer(word.encode(), np.uint8)
+    classes, _, hashes = language_model.word_classes(Texts(data, np.array([0, len(data)])), frequent)
+    return int(classes[0, 1]), hashes[0]
+
+
+def class_of(word, frequent):
+    return class_and_hash(word, frequent)[0]
+
+
+def words_of_one_class(count):
+    """Made-up words that the language model deals into the same class of rare words."""
+    names = (f"q{i}" for i in range(100_000))
+    return [name for name in names if class_of(name, np.zeros(0, np.uint64)) == 0][:count]
+
+
 def test_benchmark_items_with_few_edits_are_found(frame, spark):
     rng = random.Random(1)
     item = " ".join(words(rng, 40))
@@ -153,16 +170,74 @@ def test_language_model_beats_an_untrained_one_on_ordered_text(frame):
 
 
 def test_rare_words_score_by_how_often_they_occur(frame, monkeypatch):
-    often = " ".join(f"w{i}" for i in range(224))
-    docs = frame([f"{often} {often}"] * 30 + ["zebra " * 40 + "tapir"])
+    often = " ".join(f"w{i}" for i in range(language_model.CLASSES - language_model.RARE_CLASSES))
+    seen, once, unseen = words_of_one_class(3)
+    docs = frame([f"{often} {often}"] * 30 + [f"{seen} " * 40 + once])
     counts = language_model.word_counts(docs)
     frequent = language_model.frequent_words(counts)
-    test = frame([f"w1 w2 {word} w3" for word in ("zebra", "tapir", "qqqqq")])
+    test = frame([f"w1 w2 {word} w3" for word in (seen, once, unseen)])
     for common in (language_model.COMMON_WORDS, 1, 0):  # the last two join the counts
         monkeypatch.setattr(language_model, "COMMON_WORDS", common)
         scored = language_model.score_documents(test, counts, frequent, language_model.WindowNetwork())
-        zebra, tapir, unknown = (r.log_likelihood for r in scored.orderBy("doc_id").collect())
-        assert np.allclose([zebra - unknown, tapir - unknown], np.log([41, 2]))
+        forty, one, none = (r.log_likelihood for r in scored.orderBy("doc_id").collect())
+        assert np.allclose([forty - none, one - none], np.log([41, 2]))
+
+
+def test_scores_equal_the_network_written_out(frame):
+    rng = random.Random(31)
+    texts = [" ".join(rng.choices(words(rng, 400), k=300)) for _ in range(20)]
+    docs = frame(texts)
+    counts = language_model.word_counts(docs)
+    frequent = language_model.frequent_words(counts)
+    network = language_model.train_network(docs, frequent)
+    seen = Counter(" ".join(texts).split())
+    kinds = {word: class_of(word, frequent) for word in [*seen, "qqqqqqqq"]}
+    totals = Counter()
+    for word, n in seen.items():
+        totals[kinds[word]] += n + 1
+    parts, size = network.parts, language_model.GROUPS
+
+    def softmax(x):
+        return np.exp(x) / np.exp(x).sum()
+
+    def likelihood(text):
+        row, total = text.split(), 0
+        for i, word in enumerate(row):
+            hidden = parts["bias"].astype(float)
+            for table, offset in zip(parts["context"], language_model.OFFSETS, strict=True):
+                hidden = hidden + table[kinds[row[i + offset]] if 0 <= i + offset < len(row) else language_model.CLASSES]
+            hidden = np.append(np.tanh(hidden), 1)
+            group, member = divmod(kinds[word], size)
+            total += np.log(softmax(hidden @ parts["group"])[group] * softmax(hidden @ parts["member"][group])[member])
+            if kinds[word] >= len(frequent):
+                total += np.log((seen[word] + 1) / (totals[kinds[word]] + 1))
+        return total
+
+    test = [texts[0], texts[1][:200].rsplit(" ", 1)[0] + " qqqqqqqq", "qqqqqqqq"]
+    rows = language_model.score_documents(frame(test), counts, frequent, network).orderBy("doc_id").collect()
+    assert np.allclose([r.log_likelihood for r in rows], [likelihood(t) for t in test], rtol=1e-4)
+
+
+def test_rare_words_score_higher_in_their_usual_place(frame):
+    rng = random.Random(32)
+    often = [f"w{i}" for i in range(language_model.CLASSES - language_model.RARE_CLASSES)]
+    one, two = "zebra", "tapir"
+    texts = []
+    for _ in range(60):
+        parts = [["w1", "w2", one, "w3", "w4"], ["w5", "w6", two, "w7", "w8"]] * 60 + [often] * 2
+        rng.shuffle(parts)
+        texts.append(" ".join(w for part in parts for w in part + often[:40]))
+    docs = frame(texts)
+    counts = language_model.word_counts(docs)
+    # Both words occur equally often and are kept out of the classes of frequent words.
+    frequent = language_model.frequent_words(counts)
+    own = np.array([class_and_hash(word, frequent)[1] for word in (one, two)])
+    frequent = np.setdiff1d(frequent, own)
+    network = language_model.train_network(docs, frequent)
+    test = frame([f"w1 w2 {one} w3 w4", f"w1 w2 {two} w3 w4", f"w5 w6 {two} w7 w8", f"w5 w6 {one} w7 w8"])
+    scores = [r.log_likelihood for r in
+              language_model.score_documents(test, counts, frequent, network).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
 
 
 def test_token_counts_equal_the_best_split(frame):
