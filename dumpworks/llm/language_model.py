@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dumpworks.llm.words import Texts, Words, text_chunks
 from dumpworks.plans.workspace import stored
 
-GROUPS = 16
+GROUPS = 20
 CLASSES = GROUPS * GROUPS
 RARE_CLASSES = 128
 """Classes that the words outside the most frequent ones are dealt into."""
