@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dumpworks.operators import fares as fr
+from dumpworks.operators import forecast as fc
 from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import FLIGHT_COLUMNS
 from dumpworks.plans import reports
@@ -52,3 +53,7 @@ def distinct_destinations_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_bargains(spark: SparkSession, folder: str, share: float = 0.5) -> DataFrame:
     return fr.bargains(dedupe_fare_quotes(spark, folder), share)
+
+
+def fare_forecast(spark: SparkSession, folder: str, cut: str = fc.CUT) -> DataFrame:
+    return fc.forecast(dedupe_fare_quotes(spark, folder), cut)

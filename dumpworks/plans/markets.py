@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dumpworks.functions.clock import local_date
 from dumpworks.operators import markets as mk
+from dumpworks.operators.correlation import most_correlated
 from dumpworks.operators.dumps import ingested, valid
 from dumpworks.operators.ingest import DIVIDEND_COLUMNS, PRICE_COLUMNS
 from dumpworks.plans import reports
@@ -118,6 +119,10 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     return mk.daily_returns(merged_prices(spark, folder))
 
 
+def stock_peers(spark: SparkSession, folder: str, min_days: int = 250) -> DataFrame:
+    return most_correlated(daily_returns(spark, folder), min_days)
+
+
 def moving_average_close(spark: SparkSession, folder: str) -> DataFrame:
     return mk.moving_average_close(merged_prices(spark, folder))
 
