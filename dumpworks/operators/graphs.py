@@ -9,6 +9,7 @@ a lost executor recompute from the last checkpoint only.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,24 +57,44 @@ def pagerank(
     result is divided by its sum at the end. A node without incoming edges stays at 1 and needs no
     row. Every ``rounds_per_job`` rounds the values are checkpointed and their largest relative
     change in the last round is measured; iteration stops below ``tol`` and raises if
-    ``max_rounds`` don't get there.
+    ``max_rounds`` don't get there. Otherwise the next rounds start from the mix of the last ones that
+    would have changed least (reduced rank extrapolation), which saves most of the rounds.
     """
     nodes = cut_lineage(nodes.select("id").distinct())
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
-    weighted = cut_lineage(weighted.repartition("src"))
-    values = weighted.select(F.col("dst").alias("id")).distinct().withColumn("value", F.lit(1.0))
+    # A weightless loop at each node hands its earlier values on, so a round needs no second join.
+    loops = edges.select(F.col("dst").alias("src"), "dst").distinct().withColumn("w", F.lit(0.0))
+    weighted = cut_lineage(weighted.union(loops).repartition("src"))
+    values = loops.select(F.col("dst").alias("id"), F.lit(1.0).alias("x0"))
+    past = [f"x{i}" for i in range(rounds_per_job + 1)]
+    last = F.col(past[-1])
+    steps = [(F.col(b) - F.col(a)) / last for a, b in zip(past, past[1:], strict=False)]
+    pairs = [(i, j) for i in range(rounds_per_job) for j in range(i + 1)]
     for _ in range(0, max_rounds, rounds_per_job):
-        for _ in range(rounds_per_job):
-            before = values.select(F.col("id").alias("src"), "value")
-            values = weighted.join(before, "src", "left").groupBy(F.col("dst").alias("id")).agg(
-                (1 + F.sum(F.coalesce("value", F.lit(1.0)) * F.col("w"))).alias("value"))
-        old = before.select(F.col("src").alias("id"), F.col("value").alias("old"))
-        values = cut_lineage(values.join(old, "id"))
-        change = values.agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]
-        values = values.select("id", "value")
+        for i in range(rounds_per_job):
+            own = [F.max(F.when(F.col("src") == F.col("dst"), F.col(x))).alias(x) for x in past[:i + 1]]
+            incoming = F.sum(F.coalesce(F.col(past[i]), F.lit(1.0)) * F.col("w"))
+            values = weighted.join(values.withColumnRenamed("id", "src"), "src", "left").groupBy(
+                F.col("dst").alias("id")).agg(*own, (1 + incoming).alias(past[i + 1]))
+        values = cut_lineage(values)
+        change, *products = values.agg(F.max(F.abs(steps[-1])), *[F.sum(steps[i] * steps[j]) for i, j in pairs]).first()
         if change is None or change < tol:
-            ranks = nodes.join(values, "id", "left").select("id", F.coalesce("value", F.lit(1.0)).alias("value"))
+            ranks = nodes.join(values.select("id", last.alias("value")), "id", "left").select(
+                "id", F.coalesce("value", F.lit(1.0)).alias("value"))
             total = ranks.agg(F.sum("value")).first()[0]
             return ranks.select("id", (F.col("value") / F.lit(total)).alias("rank"))
+        mix = sum(F.lit(share) * F.col(x) for share, x in zip(_least_change(pairs, products), past[1:], strict=True))
+        values = values.select("id", F.greatest(mix, F.lit(1.0)).alias("x0"))
     raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
+
+
+def _least_change(pairs: list[tuple[int, int]], products: list[float]) -> list[float]:
+    """Shares, adding up to 1, whose mix of steps is shortest, from the products of every two steps."""
+    gram = np.zeros((pairs[-1][0] + 1,) * 2)
+    for (i, j), product in zip(pairs, products, strict=True):
+        gram[i, j] = gram[j, i] = product
+    size = np.sqrt(np.diag(gram))
+    size[size == 0] = 1
+    shares = np.linalg.lstsq(gram / np.outer(size, size), 1 / size, rcond=1e-13)[0] / size
+    return (shares / shares.sum()).tolist()
