@@ -126,12 +126,12 @@ def next_word_top(bigrams: DataFrame, k: int = 3) -> DataFrame:
 def heavy_hitters(unigrams: DataFrame, share: float = 0.001) -> DataFrame:
     """Grams holding at least ``share`` of all positive occurrences, with their totals.
 
-    The totals are exact: one aggregate per gram and a scalar subquery for the
-    grand total, evaluated once and broadcast as a literal.
+    The totals are exact. The grand total adds up those of the grams, whose shuffle both
+    reuse, so the input is read once.
     """
     pos = unigrams.where(F.col("match_count") > 0)
     totals = pos.groupBy("gram").agg(_long_sum("match_count").alias("est_total"))
-    grand = pos.select(_long_sum("match_count")).scalar()
+    grand = totals.select(_long_sum("est_total")).scalar()
     return totals.where(F.col("est_total") >= F.lit(share) * grand)
 
 
