@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dumpworks.llm.words import Texts, text_chunks, text_pieces
-from dumpworks.plans.workspace import stored
+from dumpworks.plans.workspace import settled
 
 LENGTH = 200
 TRIGGER = 32
@@ -96,11 +96,11 @@ def classify_phrases(phrases: DataFrame, group_phrases: int) -> tuple[DataFrame,
     # The text is parsed twice, which takes less than to keep all phrases between the two steps.
     triggers = phrases.groupBy("trigger").agg(
         F.count(F.lit(1)).alias("n"), F.min("phrase").alias("low"), F.max("phrase").alias("high"))
-    triggers = stored(triggers.filter("n > 1").select("trigger", (F.col("low") < F.col("high")).alias("differ")), "triggers")
-    recurring = stored(phrases.join(triggers, "trigger"), "recurring-phrases")
+    triggers = settled(triggers.filter("n > 1").select("trigger", (F.col("low") < F.col("high")).alias("differ")), "triggers")
+    recurring = settled(phrases.join(triggers, "trigger"), "recurring-phrases")
     differing = recurring.filter("differ").drop("differ")
     # Any copy can stand for a phrase, so the first that turns up does; no rows are sorted for it.
-    distinct = stored(differing.groupBy("trigger", "phrase").agg(
+    distinct = settled(differing.groupBy("trigger", "phrase").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("doc_id", "text_hash", "start", "end")]),
         "distinct-phrases")
     compared = distinct.groupBy("trigger").agg(
@@ -109,7 +109,7 @@ def classify_phrases(phrases: DataFrame, group_phrases: int) -> tuple[DataFrame,
         "doc_id", "text_hash", "start", "end", "trigger", (F.col("phrases") > group_phrases).alias("crowded"))
     copied = differing.join(distinct.filter("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"])
     place = ["doc_id", "text_hash", "start", "end"]
-    return recurring.filter("not differ").select(place).unionByName(copied.select(place)), stored(opened, "open-phrases")
+    return recurring.filter("not differ").select(place).unionByName(copied.select(place)), settled(opened, "open-phrases")
 
 
 def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -127,8 +127,9 @@ def phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, end = base + some.field(0).to_numpy(), base + some.field(1).to_numpy() + LENGTH
             pieces = [data[s:e] for s, e in zip(start.tolist(), end.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), some.field(0), some.field(2), pa.array(pieces, pa.binary())],
-                names=["doc_id", "text_hash", "start", "trigger", "text"])
+                [batch.column(0).take(row), batch.column(1).take(row), some.field(0), some.field(2), some.field(3),
+                 pa.array(pieces, pa.binary())],
+                names=["doc_id", "text_hash", "start", "trigger", "crowded", "text"])
         pa.default_memory_pool().release_unused()
 
 
@@ -176,9 +177,11 @@ def _spans(table: pa.Table | pa.RecordBatch, phrase: np.ndarray, offset: np.ndar
 
 def compare_phrases(docs: DataFrame, phrases: DataFrame, group_phrases: int) -> DataFrame:
     """``doc_id, text_hash, start, end``: the runs of strings that the open phrases share."""
-    def with_phrases(some: DataFrame) -> DataFrame:
-        lists = some.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end", "trigger")).alias("found"))
-        return _with_lists(docs, lists, "inner").select("doc_id", "text_hash", "text", "found")
+    # All texts are moved to their phrases once; from here on only the phrases' own text is needed.
+    lists = phrases.groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "end", "trigger", "crowded")).alias("found"))
+    cut = settled(_with_lists(docs, lists, "inner").select("doc_id", "text_hash", "text", "found").mapInArrow(
+        phrase_texts, f"{_KEY}, start int, trigger long, crowded boolean, text binary"), "phrase-texts")
 
     def compare(table: pa.Table) -> pa.Table:
         batch = table.combine_chunks().to_batches()[0]
@@ -186,7 +189,7 @@ def compare_phrases(docs: DataFrame, phrases: DataFrame, group_phrases: int) ->
         return pa.table(_spans(batch, *repeated_strings(texts)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(phrase_texts(batches), limit=PARSE_BYTES):
+        for batch, texts in text_chunks(batches, limit=PARSE_BYTES):
             phrase, offset, keys = phrase_strings(texts)
             rows, start = pa.array(phrase), batch.column("start").to_numpy()[phrase] + offset
             yield pa.RecordBatch.from_arrays(
@@ -195,10 +198,8 @@ def compare_phrases(docs: DataFrame, phrases: DataFrame, group_phrases: int) ->
                 names=["doc_id", "text_hash", "start", "string"])
 
     group = F.pmod(F.xxhash64("trigger"), F.lit(phrases.count() // group_phrases + 1))
-    few = with_phrases(phrases.filter("not crowded")).mapInArrow(
-        phrase_texts, f"{_KEY}, start int, trigger long, text binary").groupBy(group).applyInArrow(
-        compare, f"{_KEY}, start int, end int")
-    strings = with_phrases(phrases.filter("crowded")).mapInArrow(spell, f"{_KEY}, start int, string long")
+    few = cut.filter("not crowded").groupBy(group).applyInArrow(compare, f"{_KEY}, start int, end int")
+    strings = cut.filter("crowded").mapInArrow(spell, f"{_KEY}, start int, string long")
     twice = strings.groupBy("string").count().filter("count > 1").select("string")
     many = strings.join(twice, "string").select("doc_id", "text_hash", "start", F.col("start").alias("end"))
     return few.unionByName(many)
@@ -227,8 +228,8 @@ def remove_repeats(docs: DataFrame, group_phrases: int = GROUP_PHRASES, texts: b
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     whole, opened = classify_phrases(corpus_phrases(docs), group_phrases)
     spans = compare_phrases(docs, opened, group_phrases)
-    lists = whole.unionByName(spans).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "end")).alias("found"))
+    lists = settled(whole.unionByName(spans).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "end")).alias("found")), "repeated-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, piece in text_chunks(batches):
