@@ -86,3 +86,24 @@ def test_quotes_by_hour_set_late_ones_aside(spark, sf001, tmp_path):
     got = [(pd.Timestamp(r.hour_start), r.quotes, r.late_quotes) for r in jobs.read_quotes_by_hour(spark, paths[0]).collect()]
     assert len(got) == len(want) and set(got) == want
     assert spark.read.parquet(paths[1]).count() == late.sum() > 0
+
+
+def deliver_tiny(landing, column, text, **more):
+    """A hundred and thirty files of one invented row each."""
+    os.makedirs(landing)
+    for i in range(130):
+        row = {"file_name": [f"f{i}"], "file_mtime": pa.array([pd.Timestamp("2012-01-02", tz="UTC")], pa.timestamp("us", "UTC")),
+               column: [text], **more}
+        pq.write_table(pa.table(row), f"{landing}/{i:03d}.parquet")
+
+
+QUOTE_LINE = "DPY,ABR,1283770800000,1284807600000,219.77,1275473551855"
+LINE_NO = {"line_no": pa.array([1], pa.int32())}
+
+
+def test_tiny_files_update_the_lowest_fares_together(spark, tmp_path):
+    landing, *paths = [str(tmp_path / name) for name in ("landing", "fares", "rejects", "chk")]
+    deliver_tiny(landing, "value", QUOTE_LINE, **LINE_NO)
+    jobs.cheapest_fares(spark, landing, *paths)
+    assert [(r.min_price, r.quotes) for r in jobs.read_cheapest_fares(spark, paths[0]).collect()] == [(219.77, 1)]
+    assert len(os.listdir(paths[0])) == 1
