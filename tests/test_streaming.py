@@ -107,3 +107,13 @@ def test_tiny_files_update_the_lowest_fares_together(spark, tmp_path):
     jobs.cheapest_fares(spark, landing, *paths)
     assert [(r.min_price, r.quotes) for r in jobs.read_cheapest_fares(spark, paths[0]).collect()] == [(219.77, 1)]
     assert len(os.listdir(paths[0])) == 1
+
+
+def test_tiny_station_files_are_counted_together(spark, sf001, tmp_path):
+    landing, *paths = [str(tmp_path / name) for name in ("landing", "n", "rejects", "chk")]
+    body = read_table(spark, sf001, "station_files").orderBy("file_name").first().body
+    deliver_tiny(landing, "body", body)
+    jobs.station_counts(spark, landing, *paths)
+    n = jobs.markets.count_records(jobs.ingest_raw(spark.read.parquet(landing), "station_files").where("_error IS NULL")).first().n
+    assert [tuple(r) for r in jobs.read_result(spark, paths[0]).collect()] == [("total", n)] and n >= 130
+    assert os.listdir(paths[0]) == ["v000001"]
