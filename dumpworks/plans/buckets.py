@@ -8,7 +8,7 @@ only once it is complete, so a merge that fails leaves the table as it was and c
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dumpworks.plans.tables import read_current, versions
@@ -48,27 +48,40 @@ class BucketTable:
 
         ``rows`` has each key once. NULL equals NULL and NaN equals NaN.
         """
+        log = self.merge_deliveries(rows.withColumn("delivery", F.lit(0)), "delivery").first()
+        return {kind: log[kind] if log else 0 for kind in (INSERTED, CHANGED, UNCHANGED)}
+
+    def merge_deliveries(self, rows: DataFrame, delivery: str) -> DataFrame:
+        """Merge deliveries in order of the column ``delivery``; return it with the three numbers of each.
+
+        The table and the numbers are those of one merge after the other, but every key's rows are compared in
+        a row and a bucket is written once. ``rows`` has each key once in a delivery.
+        """
         current = self.current()
         rows = stored(rows.withColumn("bucket", self.bucket()), "delivered-rows")
         touched = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
+        payload = [c for c in rows.columns if c not in (*self.key, "bucket", delivery)]
+        steps = rows.select(*self.key, "bucket", delivery, F.lit(1).alias("turn"), F.struct(*payload).alias("row"))
         files = self._files({b: v for b, v in current.items() if b in touched})
-        payload = [c for c in rows.columns if c not in (*self.key, "bucket")]
-        new = F.struct(*payload)
-        before = (self.spark.read.schema(rows.drop("bucket").schema).parquet(*files) if files else rows.drop("bucket").limit(0))
-        before = before.select(*self.key, self.bucket().alias("bucket"), new.alias("old"))
-        both = before.join(rows.select(*self.key, "bucket", new.alias("new")), [*self.key, "bucket"], "full")
-        what = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), INSERTED)
-                .when(F.col("old").eqNullSafe(F.col("new")), UNCHANGED).otherwise(CHANGED))
-        both = stored(both.withColumn("what", what), "merged-rows")
-        counts = both.groupBy("bucket", "what").count().collect()
-        dirty = sorted({r["bucket"] for r in counts if r["what"] in (INSERTED, CHANGED)})
+        if files:
+            before = self.spark.read.schema(rows.drop("bucket", delivery).schema).parquet(*files)
+            steps = steps.unionByName(before.select(
+                *self.key, self.bucket().alias("bucket"), F.lit(None).cast(rows.schema[delivery].dataType).alias(delivery),
+                F.lit(0).alias("turn"), F.struct(*payload).alias("row")))
+        last = F.lag("row").over(Window.partitionBy("bucket", *self.key).orderBy("turn", delivery))
+        what = (F.when(F.col("turn") == 0, "kept").when(last.isNull(), INSERTED)
+                .when(last.eqNullSafe(F.col("row")), UNCHANGED).otherwise(CHANGED))
+        steps = stored(steps.withColumn("what", what), "merged-rows")
+        dirty = sorted(r["bucket"] for r in steps.where(F.col("what").isin(INSERTED, CHANGED)).select("bucket").distinct().collect())
         if dirty:
             version = max(versions(self.spark, f"{self.path}/versions"), default=0) + 1
-            final = F.coalesce(F.when(F.col("what") == UNCHANGED, F.col("old")), "new", "old")
-            both.where(F.col("bucket").isin(dirty)).select(*self.key, "bucket", final.alias("row")).select(
-                *self.key, "bucket", "row.*").repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{self.path}/rows/{version}")
+            # An unchanged row leaves the one before it in place.
+            final = steps.where(F.col("bucket").isin(dirty) & (F.col("what") != UNCHANGED)).groupBy("bucket", *self.key).agg(
+                F.max_by("row", F.struct("turn", delivery)).alias("row"))
+            final.select(*self.key, "bucket", "row.*").repartition("bucket").write.mode("overwrite").partitionBy(
+                "bucket").parquet(f"{self.path}/rows/{version}")
             current |= dict.fromkeys(dirty, version)
             self.spark.createDataFrame(list(current.items()), "bucket int, version int").coalesce(1).write.mode(
                 "overwrite").parquet(f"{self.path}/versions/v{version:06d}")
-        return {kind: sum(r["count"] for r in counts if r["what"] == kind) for kind in (INSERTED, CHANGED, UNCHANGED)}
+        return steps.where("turn = 1").groupBy(delivery).agg(
+            *[F.count_if(F.col("what") == kind).alias(kind) for kind in (INSERTED, CHANGED, UNCHANGED)])

@@ -101,3 +101,17 @@ def test_upkeep_ends_at_the_merged_prices(spark, sf01, tmp_path):
     table, want = jobs.price_table(spark, path, 4).read().select(*columns), jobs.merged_prices(spark, sf01).select(*columns)
     assert sum(r.inserted for r in log) == table.count() == want.count() and sum(r.changed for r in log) > 0
     assert table.exceptAll(want).count() == 0
+
+
+def test_deliveries_merged_together_end_as_one_after_the_other(spark, tmp_path):
+    together, apart = (jobs.price_table(spark, str(tmp_path / name), buckets=4) for name in ("together", "apart"))
+    first = spark.createDataFrame([("N", "A", day(0), 1.0, 1), ("N", "B", day(0), math.nan, 1)], PRICES)
+    days = [[("A", 1.0), ("C", 3.0)], [("A", 2.0), ("B", math.nan)], [("A", 1.0), ("C", 3.0)], [("A", 1.0), ("C", 4.0)]]
+    rows = [("N", s, day(0), c, 1, i) for i, part in enumerate(days) for s, c in part]
+    frame = spark.createDataFrame(rows, PRICES + ", delivery int")
+    assert together.merge(first) == apart.merge(first)
+    log = {r.delivery: (r.inserted, r.changed, r.unchanged) for r in together.merge_deliveries(frame, "delivery").collect()}
+    assert log == {i: tuple(apart.merge(frame.where(f"delivery = {i}").drop("delivery")).values()) for i in range(4)}
+    assert log == {0: (1, 0, 1), 1: (0, 1, 1), 2: (0, 1, 1), 3: (0, 1, 1)}
+    assert sorted(map(str, together.read().collect())) == sorted(map(str, apart.read().collect()))
+    assert len(os.listdir(tmp_path / "together" / "rows")) == 2
