@@ -117,3 +117,11 @@ def test_tiny_station_files_are_counted_together(spark, sf001, tmp_path):
     n = jobs.markets.count_records(jobs.ingest_raw(spark.read.parquet(landing), "station_files").where("_error IS NULL")).first().n
     assert [tuple(r) for r in jobs.read_result(spark, paths[0]).collect()] == [("total", n)] and n >= 130
     assert os.listdir(paths[0]) == ["v000001"]
+
+
+def test_tiny_files_are_counted_by_hour_together(spark, tmp_path):
+    landing, *paths = [str(tmp_path / name) for name in ("landing", "hours", "late", "rejects", "chk")]
+    deliver_tiny(landing, "value", QUOTE_LINE, **LINE_NO)
+    jobs.quotes_by_hour(spark, landing, *paths)
+    assert [(r.quotes, r.late_quotes) for r in jobs.read_quotes_by_hour(spark, paths[0]).collect()] == [(0, 130)]
+    assert len(os.listdir(paths[0])) == 1
