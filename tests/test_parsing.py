@@ -20,6 +20,11 @@ def test_split_on_tabs(spark):
     assert one_col(spark, ["a\tb\t\t"], lambda c: P.split_fields(c, "\t")) == [["a", "b"]]
 
 
+def test_one_line_end_is_removed(spark):
+    got = one_col(spark, ["a,\r", "é\r\r", "\r", "", None, "a\r\n", "a\rb"], P.strip_line_end)
+    assert got == ["a,", "é\r", "", "", None, "a\r\n", "a\rb"]
+
+
 def test_int_parse_rejects_blanks_decimals_and_overflow(spark):
     got = one_col(spark, ["12", "+7", "-3", " 7", "1.0", "2147483648", "-2147483648", "", None, "1e3"], P.parse_int)
     assert got == [12, 7, -3, None, None, None, -2147483648, None, None, None]

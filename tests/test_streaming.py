@@ -125,3 +125,15 @@ def test_tiny_files_are_counted_by_hour_together(spark, tmp_path):
     jobs.quotes_by_hour(spark, landing, *paths)
     assert [(r.quotes, r.late_quotes) for r in jobs.read_quotes_by_hour(spark, paths[0]).collect()] == [(0, 130)]
     assert len(os.listdir(paths[0])) == 1
+
+
+def test_quotes_in_time_are_held_as_hours_only(spark, tmp_path, monkeypatch):
+    landing, *paths = [str(tmp_path / name) for name in ("landing", "hours", "late", "rejects", "chk")]
+    deliver_tiny(landing, "value", QUOTE_LINE, **LINE_NO, file_mtime=pa.array([pd.Timestamp("2010-06-03", tz="UTC")], pa.timestamp("us", "UTC")))
+    held, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df.selectExpr("to_json(struct(*)) AS row").distinct().collect()) or persist(df, *level))
+    jobs.quotes_by_hour(spark, landing, *paths)
+    assert [(r.quotes, r.late_quotes) for r in jobs.read_quotes_by_hour(spark, paths[0]).collect()] == [(130, 0)]
+    assert [len(rows) for rows in held] == [1] and "DPY" not in held[0][0].row
+    assert spark.read.parquet(paths[1]).count() == spark.read.parquet(paths[2]).count() == 0
